@@ -48,4 +48,59 @@ frequencies AS (SELECT term, doc, CAST(count(*) AS INTEGER) AS tf FROM postings
 scores AS (
   SELECT f.doc, CAST(sum(f.tf * coalesce(w.weight, 0)) AS BIGINT) AS score
   FROM frequencies f LEFT JOIN weights w USING (term) GROUP BY f.doc
+),
+records AS (
+  SELECT DISTINCT ON (path, line_offset) path, regexp_extract(path, '[^/]*$') AS doc, line_offset, line
+  FROM text_lines
+),
+numbered_records AS (
+  SELECT path, doc, line_offset, line,
+         CAST(row_number() OVER (PARTITION BY path ORDER BY line_offset) AS INTEGER) AS line_no
+  FROM records WHERE line <> ''
+),
+record_postings AS (
+  SELECT path, doc, line_offset, line_no, CAST(i AS INTEGER) AS pos, t AS term
+  FROM (SELECT path, doc, line_offset, line_no, unnest(ts) AS t, unnest(range(1, len(ts) + 1)) AS i
+        FROM (SELECT path, doc, line_offset, line_no,
+                     regexp_extract_all(lower(replace(line, chr(304), 'i' || chr(775))),
+                                        '[^\[\]\\/+*\-_.,:;!?()<>"{} \t\n\r]+') AS ts
+              FROM numbered_records))
+  WHERE length(t) >= 3 AND substr(t, 1, 1) BETWEEN 'a' AND 'z'
+),
+compact_record_postings AS (
+  SELECT path, doc, 0 AS line_no, CAST(i AS INTEGER) AS pos, t AS term
+  FROM (SELECT path, doc, unnest(ts) AS t, unnest(range(0, len(ts))) AS i
+        FROM (SELECT path, doc,
+                     list_filter(regexp_extract_all(l, '[^\[\]\\/+*\-_.,:;!?()<>"{}&#~@$%^| \t\n\r]+'),
+                                 lambda x: substr(x, 1, 1) BETWEEN 'a' AND 'z') AS ts
+              FROM (SELECT path, doc, unnest(regexp_extract_all(lower(replace(line, chr(304), 'i' || chr(775))), '[^\r\n]+')) AS l
+                    FROM records)))
+),
+tuple_groups AS (
+  SELECT substr(line, 2, strpos(line, ',') - 2) AS term,
+         unnest(string_split(substr(line, strpos(line, ',') + 1, length(line) - strpos(line, ',') - 1), ' ')) AS g
+  FROM index_tuple_lines
+),
+tab_groups AS (
+  SELECT split_part(line, chr(9), 1) AS term,
+         unnest(string_split(rtrim(substr(line, strpos(line, chr(9)) + 2, length(line) - strpos(line, chr(9)) - 2), ' '), ' ')) AS g
+  FROM index_tab_lines WHERE strpos(line, chr(9)) > 0 AND line NOT LIKE '%' || chr(9) || '()'
+),
+export_hits AS (
+  SELECT 'tuple' AS fmt, term, split_part(g, ':', 1) AS doc,
+         unnest(regexp_extract_all(substr(g, strpos(g, ':') + 1), '[0-9]+#[0-9]+;')) AS h
+  FROM tuple_groups
+  UNION ALL
+  SELECT 'tab' AS fmt, term, split_part(g, ':', 1) AS doc,
+         unnest(regexp_extract_all(substr(g, strpos(g, ':') + 1), '[0-9]+#[0-9]+;')) AS h
+  FROM tab_groups
+),
+export_postings AS (
+  SELECT fmt, term, doc, CAST(split_part(h, '#', 1) AS INTEGER) AS line_no,
+         CAST(regexp_extract(h, '#([0-9]+);', 1) AS INTEGER) AS pos
+  FROM export_hits
+),
+export_index AS (
+  SELECT fmt, term, doc, list(struct_pack(line_no := line_no, pos := pos) ORDER BY line_no, pos) AS hits
+  FROM export_postings GROUP BY fmt, term, doc
 )

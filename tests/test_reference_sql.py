@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same, duckdb_rows, spark_rows
 from quill.plans import corpus as C
+from quill.plans import records as RP
 from quill.plans.reference_sql import available, reference_sql
 
 CORPUS_QUERIES = [n for n in available() if hasattr(C, n)]
@@ -16,3 +17,15 @@ def test_corpus_query_matches_sql(spark, data_dir, name, scale):
     actual = spark_rows(getattr(C, name)(spark, base))
     expected = duckdb_rows(base, reference_sql(name))
     assert_same(actual, expected)
+
+
+RECORD_QUERIES = [n for n in available() if hasattr(RP, n)]
+
+
+@pytest.mark.parametrize("name", RECORD_QUERIES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_record_query_matches_sql(spark, data_dir, name, scale):
+    base = f"{data_dir}/{scale}"
+    actual = spark_rows(getattr(RP, name)(spark, base))
+    expected = duckdb_rows(base, reference_sql(name))
+    assert_same(actual, expected)
