@@ -103,4 +103,37 @@ export_postings AS (
 export_index AS (
   SELECT fmt, term, doc, list(struct_pack(line_no := line_no, pos := pos) ORDER BY line_no, pos) AS hits
   FROM export_postings GROUP BY fmt, term, doc
+),
+request_parts AS (
+  SELECT request_id, op, data, split_part(data, ' ', 1) AS mode,
+         CASE WHEN strpos(data, ' ') > 0
+              THEN list_filter(string_split(substr(data, strpos(data, ' ') + 1), ' '), lambda p: p <> '')
+              ELSE [] END AS pieces
+  FROM (SELECT DISTINCT ON (request_id) * FROM search_requests)
+),
+checked_requests AS (
+  SELECT request_id, op, data, mode, pieces,
+         CASE WHEN op IS NULL OR op NOT IN ('buildIndex', 'searchWord', 'searchPhrase', 'positivityRank') THEN 'bad_op'
+              WHEN op = 'searchWord' AND (data IS NULL OR NOT regexp_matches(data, '[^ ]')) THEN 'no_query'
+              WHEN op = 'searchPhrase' AND (data IS NULL OR mode NOT IN ('AND', 'OR')) THEN 'bad_mode'
+              WHEN op = 'searchPhrase' AND len(pieces) = 0 THEN 'no_query'
+              WHEN op = 'searchPhrase'
+                   AND NOT list_bool_and(list_transform(pieces, lambda p: try(regexp_matches('', p)) IS NOT NULL))
+                   THEN 'bad_pattern'
+         END AS reason
+  FROM request_parts
+),
+event_candidates AS (
+  SELECT path, text, modified_at AS time, 0 AS source, -1 AS event_id, false AS deleted FROM text_files
+  UNION ALL
+  SELECT path, CASE WHEN event_type = 'deleted' THEN NULL ELSE text END, event_time, 1, event_id,
+         event_type = 'deleted'
+  FROM file_events
+  WHERE (event_type IN ('created', 'modified') AND text IS NOT NULL) OR event_type = 'deleted'
+),
+merged_corpus AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS doc, text, time AS updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY time DESC, source DESC, event_id DESC) AS rn
+        FROM event_candidates)
+  WHERE rn = 1 AND NOT deleted AND text IS NOT NULL
 )

@@ -26,4 +26,5 @@ def reference_sql(name: str) -> str:
         line for line in (_HERE / f"{_VIEWS}.sql").read_text().splitlines() if not line.startswith("--")
     )
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"WITH {views}\n{body}"
+    # A body starting with ',' adds views of its own to the shared ones.
+    return f"WITH {views}{body}" if body.startswith(",") else f"WITH {views}\n{body}"
