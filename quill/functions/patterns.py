@@ -110,18 +110,26 @@ def require_valid(spark: SparkSession, pieces: list[str]) -> None:
 def term_predicate(term: Column, pieces: list[str]) -> Column:
     """True for terms fully matched by at least one piece.
 
-    With no pieces the predicate is constant false.
+    Plain words alone give an ``isin`` test. When patterns are present and
+    every one has a literal prefix, a coarse test made only of ``isin`` and
+    ``startswith`` (which Spark pushes into the Parquet scan, so a term-sorted
+    stored index skips row groups no piece can match) is combined with the
+    exact pattern tests; the exact part is kept free of the coarse tests so the
+    optimizer cannot fold the two together. With no pieces the predicate is
+    constant false.
     """
     literals = sorted({p for p in pieces if is_literal(p)})
-    tests = []
+    patterns = sorted({p for p in pieces if not is_literal(p)})
+    if not patterns:
+        return term.isin(literals) if literals else F.lit(False)
+    exact = reduce(
+        lambda a, b: a | b,
+        [term.rlike(anchored(p)) for p in patterns] + [term.rlike(anchored("\\Q" + w + "\\E")) for w in literals],
+    )
+    prefixes = [literal_prefix(p) for p in patterns]
+    if not all(prefixes):
+        return exact
+    guards = [term.startswith(prefix) for prefix in sorted(set(prefixes))]
     if literals:
-        tests.append(term.isin(literals))
-    for piece in sorted({p for p in pieces if not is_literal(p)}):
-        test = term.rlike(anchored(piece))
-        prefix = literal_prefix(piece)
-        if prefix:
-            test = term.startswith(prefix) & test
-        tests.append(test)
-    if not tests:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, tests)
+        guards.append(term.isin(literals))
+    return reduce(lambda a, b: a | b, guards) & exact

@@ -13,6 +13,7 @@ from quill.operators import index as I
 from quill.operators import requests as RQ
 from quill.operators.text import standard_postings
 from quill.plans.corpus import frequencies, postings
+from quill.session import shared_dir
 from quill.sources.tables import read_table
 
 
@@ -34,10 +35,10 @@ def request_word_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_phrase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid phrase search sized: matched terms, lines and result rows."""
+    shared_dir(spark)
     phrases = RQ.phrase_requests(checked_requests(spark, base_dir))
-    post = postings(spark, base_dir).select("term", "doc", "line_no", "pos")
-    terms = post.select("term").distinct()
-    return RQ.phrase_counts(phrases, terms, post)
+    tables = RQ.LineTables(postings(spark, base_dir).select("term", "doc", "line_no", "pos"))
+    return RQ.phrase_counts(phrases, tables)
 
 
 def top_requested_words(spark: SparkSession, base_dir: str) -> DataFrame:
