@@ -65,3 +65,16 @@ def distinct_records(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["path", "line_offset"]).select(
         "path", base_name(F.col("path")).alias("doc"), "line_offset", "line"
     )
+
+
+def read_record_files(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Read files line by line as a splittable scan: ``(path, doc, line)``.
+
+    Large files are split across tasks, each physical line (split at LF, CR or
+    CRLF) being one row tagged with its file. Byte offsets are not available
+    from this reader, so it feeds the compact index (whose line number is
+    always 0); line records with offsets come from a line-record table.
+    """
+    raw = spark.read.text(path_glob).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
+    path = F.url_decode(F.regexp_replace(F.regexp_replace("file_path", r"^file:", ""), r"\+", "%2B"))
+    return raw.select(path.alias("path"), "line").select("path", base_name(F.col("path")).alias("doc"), "line")

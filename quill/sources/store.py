@@ -142,8 +142,9 @@ class BucketedStore:
             .option("basePath", f"{self.root}/{table}")
             .parquet(*[f"{self.root}/{table}/commit={c}" for c in commits])
         )
-        # One row per bucket: the set is bounded by the bucket count, so it is
-        # safe to broadcast.
+        # One row per bucket (per bucket and commit for appended tables): store
+        # metadata whose size is set by the bucket count, not by the data, so it
+        # is safe to broadcast.
         chosen = self.spark.createDataFrame(
             [(c, b) for b, cs in latest.items() for c in cs], "commit int, bucket int"
         )

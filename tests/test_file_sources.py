@@ -25,3 +25,15 @@ def test_lexicon_file(spark, scratch_dir):
         f.write(',word\n0,good\n1,Device\n2,great,extra\n3, modem\n4,"computer"\n5\n6,\n')
     got = sorted(r.term for r in read_lexicon_csv(spark, path).collect())
     assert got == sorted(["word", "good", "Device", "great", " modem", '"computer"'])
+
+
+def test_record_files_feed_the_compact_index(spark, scratch_dir):
+    from quill.operators.index import build_index_compact
+    from quill.sources.corpus import read_record_files
+
+    path = os.path.join(scratch_dir, "logs", "big.log")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("Alpha beta\r\nbeta 9x alpha\n\ngamma")
+    got = sorted((r.term, [tuple(h) for h in r.hits]) for r in build_index_compact(read_record_files(spark, path)).collect())
+    assert got == [("alpha", [(0, 0), (0, 1)]), ("beta", [(0, 0), (0, 1)]), ("gamma", [(0, 0)])]

@@ -79,3 +79,12 @@ def test_malformed_tab_line_fails(spark):
 def test_stored_exports_parse(spark, sf0001):
     assert RP.import_index_tuple(spark, sf0001).count() > 0
     assert RP.import_index_tab(spark, sf0001).count() > 0
+
+
+def test_write_word_hits(spark, corpus, scratch_dir):
+    from quill.operators.search import search_word
+    from quill.sources.index_text import write_word_hits
+
+    hits = search_word(I.build_index(TX.standard_postings(corpus)), "alpha")
+    write_word_hits(hits, f"{scratch_dir}/w", "tuple")
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/w").collect()] == ["(alpha,x.txt:1#1;1#3;2#2;)"]
