@@ -23,7 +23,6 @@ from quill.plans import corpus as C
 from quill.plans import records as RP
 from quill.session import new_run_dir
 from quill.sources.index_text import (
-    parse_tab_lines,
     tab_line_term,
     tab_lines,
     tuple_line_term,

@@ -12,7 +12,7 @@ from quill.functions.patterns import require_valid, split_query
 from quill.operators import index as I
 from quill.operators import ranking as R
 from quill.operators import search as S
-from quill.operators.text import number_records
+from quill.operators.text import number_records, tokenize_compact
 from quill.plans.corpus import DEFAULT_QUERY, lexicon
 from quill.sources.corpus import distinct_records
 from quill.sources.index_text import parse_tab_lines, parse_tuple_lines
@@ -68,8 +68,6 @@ def search_phrase_records(
 
 def positivity_rank_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon scores of the large files, on the compact rules."""
-    from quill.operators.text import tokenize_compact
-
     freqs = R.postings_frequencies(tokenize_compact(records(spark, base_dir)))
     return R.document_scores(freqs, lexicon(spark, base_dir))
 

@@ -25,6 +25,9 @@ def reference_sql(name: str) -> str:
     views = "\n".join(
         line for line in (_HERE / f"{_VIEWS}.sql").read_text().splitlines() if not line.startswith("--")
     )
-    body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    lines = (_HERE / f"{name}.sql").read_text().strip().rstrip(";").splitlines()
+    # A first line '-- recursive' marks a body whose own views refer to themselves.
+    keyword = "WITH RECURSIVE" if lines and lines[0].strip() == "-- recursive" else "WITH"
+    body = "\n".join(line for line in lines if not line.startswith("--"))
     # A body starting with ',' adds views of its own to the shared ones.
-    return f"WITH {views}{body}" if body.startswith(",") else f"WITH {views}\n{body}"
+    return f"{keyword} {views}{body}" if body.startswith(",") else f"{keyword} {views}\n{body}"

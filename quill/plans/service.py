@@ -6,7 +6,6 @@ Each function takes ``(spark, base_dir)`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quill.operators import changes as CH
 from quill.operators import index as I

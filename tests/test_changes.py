@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from quill.operators import changes as CH
 from quill.operators import requests as RQ

@@ -29,3 +29,14 @@ def test_record_query_matches_sql(spark, data_dir, name, scale):
     actual = spark_rows(getattr(RP, name)(spark, base))
     expected = duckdb_rows(base, reference_sql(name))
     assert_same(actual, expected)
+
+
+DEFAULT_MATCH = "regexp_full_match(term, 'that') OR regexp_full_match(term, 'wi[a-z]*')"
+
+
+@pytest.mark.parametrize("name", ["search_any", "search_all", "search_all_grouped"])
+def test_frequent_term_queries_match_sql(spark, data_dir, name):
+    base = f"{data_dir}/sf0.01"
+    sql = reference_sql(name).replace(DEFAULT_MATCH, "regexp_full_match(term, 'the') OR regexp_full_match(term, 'an[a-z]')")
+    actual = spark_rows(getattr(C, name)(spark, base, query="the an[a-z]"))
+    assert_same(actual, duckdb_rows(base, sql))
