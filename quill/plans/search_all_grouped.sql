@@ -1 +1,14 @@
-SELECT doc, line_no, list(pos ORDER BY pos) AS positions, CAST(product(n) AS BIGINT) AS combinations FROM (SELECT doc, line_no, term, count(*) OVER (PARTITION BY doc, line_no, term) AS n, count(DISTINCT term) OVER (PARTITION BY doc, line_no) AS nt, pos FROM postings WHERE regexp_full_match(term, 'that') OR regexp_full_match(term, 'wi[a-z]*')) WHERE nt = (SELECT count(DISTINCT term) FROM postings WHERE regexp_full_match(term, 'that') OR regexp_full_match(term, 'wi[a-z]*')) GROUP BY doc, line_no
+, matched_postings AS (
+  SELECT doc, line_no, term, pos FROM postings
+  WHERE regexp_full_match(term, 'that') OR regexp_full_match(term, 'wi[a-z]*')
+),
+term_counts AS (
+  SELECT doc, line_no, term, count(*) AS n FROM matched_postings GROUP BY doc, line_no, term
+),
+full_lines AS (
+  SELECT doc, line_no, CAST(product(n) AS BIGINT) AS combinations FROM term_counts GROUP BY doc, line_no
+  HAVING count(*) = (SELECT count(DISTINCT term) FROM matched_postings)
+)
+SELECT f.doc, f.line_no, list(p.pos ORDER BY p.pos) AS positions, f.combinations
+FROM full_lines f JOIN matched_postings p USING (doc, line_no)
+GROUP BY f.doc, f.line_no, f.combinations
