@@ -123,7 +123,7 @@ class BucketedStore:
                 continue
             schema = StructType.fromJson(json.loads(info["schema"]))
             for b in info["buckets"]:
-                if info.get("append"):
+                if info.get("append") and not info.get("replaces_parts"):
                     latest.setdefault(b, [])
                     latest[b].append(record["commit"])
                 else:
@@ -151,14 +151,20 @@ class BucketedStore:
         return data.join(F.broadcast(chosen), ["commit", "bucket"], "left_semi").drop("commit")
 
     def commit(
-        self, commit: int, tables: dict[str, tuple[DataFrame, list[int]]], append: tuple[str, ...] = ()
+        self,
+        commit: int,
+        tables: dict[str, tuple[DataFrame, list[int]]],
+        append: tuple[str, ...] = (),
+        replaces_parts: tuple[str, ...] = (),
     ) -> bool:
         """Write new rows for some buckets of some tables, then publish them at once.
 
         ``tables`` maps a table name to ``(rows, buckets)``: ``rows`` carries a
         ``bucket`` column and holds the complete new content of ``buckets`` (for
-        tables named in ``append``, rows added to them instead). Returns False
-        (and writes nothing) when ``commit`` is already published.
+        tables named in ``append``, rows added to them instead; for appended
+        tables named in ``replaces_parts``, the rows replace every earlier part
+        of their buckets, as a compaction does). Returns False (and writes
+        nothing) when ``commit`` is already published.
         """
         if self.is_committed(commit):
             return False
@@ -171,7 +177,8 @@ class BucketedStore:
             record["tables"][name] = {
                 "schema": data.schema.json(),
                 "buckets": sorted(set(buckets)),
-                "append": name in append,
+                "append": name in append or name in replaces_parts,
+                "replaces_parts": name in replaces_parts,
             }
         self._files.publish_text(f"{self._commit_dir()}/{commit:012d}.json", json.dumps(record))
         return True

@@ -70,6 +70,20 @@ def compact_index_of_parts(store: BucketedStore) -> DataFrame:
     )
 
 
+def compact_parts(store: BucketedStore, commit: int) -> bool:
+    """Merge all appended parts into one part per bucket, as commit ``commit``.
+
+    Readers keep seeing the same index; later reads touch one part per bucket
+    instead of one per micro-batch. Run it between micro-batches (for example
+    from the stream's own batch function every N batches) with an unused commit
+    number.
+    """
+    merged = compact_index_of_parts(store).withColumn(
+        "bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int")
+    )
+    return store.commit(commit, {PARTS: (merged, list(range(store.buckets)))}, replaces_parts=(PARTS,))
+
+
 def stream_index_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
     """Keep the standard index current from the change feed as a stream; return the final index."""
     out = out_dir or new_run_dir(spark, "index-file-events")
