@@ -12,7 +12,7 @@ from quill.functions.patterns import require_valid, split_query
 from quill.operators import index as I
 from quill.operators import ranking as R
 from quill.operators import search as S
-from quill.operators.text import number_records, tokenize_compact
+from quill.operators import text as TX
 from quill.plans.corpus import DEFAULT_QUERY, lexicon
 from quill.sources.corpus import distinct_records
 from quill.sources.index_text import parse_tab_lines, parse_tuple_lines
@@ -56,7 +56,7 @@ def search_phrase_records(
     raw = read_table(spark, base_dir, "text_lines").select(
         "path", F.substring_index("path", "/", -1).alias("doc"), "line_offset", "line"
     )
-    numbered = number_records(raw)
+    numbered = TX.number_records(raw)
     index = I.index_line_records(raw)
     if mode == "OR":
         hits = S.search_any(index, pieces, line_key="path")
@@ -68,7 +68,7 @@ def search_phrase_records(
 
 def positivity_rank_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon scores of the large files, on the compact rules."""
-    freqs = R.postings_frequencies(tokenize_compact(records(spark, base_dir)))
+    freqs = R.postings_frequencies(TX.tokenize_compact(records(spark, base_dir)))
     return R.document_scores(freqs, lexicon(spark, base_dir))
 
 
