@@ -38,9 +38,10 @@ def test_incremental_refresh_equals_rebuild(spark, sf001, scratch_dir):
     store = BucketedStore(spark, f"{scratch_dir}/s", buckets=8)
     INC.initialize(store, files)
     before = {(r.term, r.doc): r.hits for r in INC.current_index(store).collect()}
-    # Apply the feed in two halves, the later half first: order must not matter.
-    INC.apply_changes(store, 1, events.where("event_id % 2 = 0"))
-    INC.apply_changes(store, 2, events.where("event_id % 2 = 1"))
+    # Apply the feed as two arbitrary batches: batch split and order must not matter.
+    first, second = events.randomSplit([0.5, 0.5], seed=3)
+    INC.apply_changes(store, 1, second)
+    INC.apply_changes(store, 2, first)
     got = sorted((r.term, r.doc, [tuple(h) for h in r.hits]) for r in INC.current_index(store).collect())
     rebuilt = build_index(standard_postings(CH.apply_events(files, events)))
     assert got == sorted((r.term, r.doc, [tuple(h) for h in r.hits]) for r in rebuilt.collect())
