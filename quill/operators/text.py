@@ -87,10 +87,15 @@ def number_records(records: DataFrame) -> DataFrame:
     block numbers its own records, and a running total of the per-block counts
     (one small row per block) gives each block its starting number.
     """
+    # The records are shuffled once, into the session's configured number of
+    # partitions: tokenizing them afterwards costs far more than their size in
+    # bytes suggests, so the partition count is not left to byte-based
+    # coalescing.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocked = (
         records.where(F.col("line") != "")
         .withColumn("block", F.floor(F.col("line_offset") / RECORD_BLOCK_BYTES))
-        .repartition("path", "block")
+        .repartition(partitions, "path", "block")
         .dropDuplicates(["path", "block", "line_offset"])
     )
     in_block = blocked.withColumn(
