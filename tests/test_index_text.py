@@ -63,6 +63,7 @@ def test_tab_import_skips_lines_without_tab(spark):
     assert as_set(parse_tab_lines(lines)) == [("a", "x.txt", [(0, 2), (0, 2)]), ("a", "y.txt", [(0, 1)])]
 
 
+# Deliberately malformed export lines, made up for the test.
 @pytest.mark.parametrize("bad", ["(alpha,a.txt:1#x;)", "alpha,a.txt:1#1;)", "(alpha,a.txt:1#1;  b.txt:2#2;)", "(alpha,a.txt)"])
 def test_malformed_tuple_line_fails(spark, bad):
     lines = spark.createDataFrame([("p", bad)], "part_file string, line string")
@@ -71,6 +72,7 @@ def test_malformed_tuple_line_fails(spark, bad):
 
 
 def test_malformed_tab_line_fails(spark):
+    # A made-up tab line whose group lacks the trailing space.
     lines = spark.createDataFrame([("p", "a\t(x.txt:0#1;)")], "part_file string, line string")
     with pytest.raises(PySparkException):
         parse_tab_lines(lines).collect()
