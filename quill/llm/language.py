@@ -49,7 +49,7 @@ def letter_vectors(codes: np.ndarray, dims: int) -> np.ndarray:
 
 def _distinct(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys below ``bound``, each key's place among them, and their counts; by table unless that were large."""
-    if bound > 1 << 24:
+    if bound > 1 << 22:
         return np.unique(keys, return_inverse=True, return_counts=True)
     count = np.bincount(keys, minlength=1)
     values = np.flatnonzero(count)
@@ -174,5 +174,6 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
             scores += np.where(letters > 0, cosine.max(axis=1).clip(0, 1), 0.0).tolist()
         return pd.DataFrame({"language": names, "score": scores})
 
-    found = docs.withColumn("lang_pred", predict(F.col(text).cast("string")))
+    # Not deterministic to the optimizer, which would else predict anew in each filter and column that uses the result.
+    found = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text).cast("string")))
     return found.withColumn("lang_score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.language"))
