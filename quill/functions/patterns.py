@@ -49,40 +49,6 @@ def literal_prefix(piece: str) -> str:
     return "".join(prefix)
 
 
-def close_quote(piece: str) -> str:
-    r"""Terminate a trailing ``\Q`` quote so the piece can be wrapped in a group."""
-    i, quoted = 0, False
-    while i < len(piece):
-        if quoted:
-            if piece.startswith("\\E", i):
-                quoted = False
-                i += 2
-            else:
-                i += 1
-        elif piece[i] == "\\":
-            quoted = piece.startswith("\\Q", i)
-            i += 2
-        else:
-            i += 1
-    return piece + "\\E" if quoted else piece
-
-
-def anchored(piece: str) -> str:
-    """A pattern that matches exactly the strings ``piece`` fully matches."""
-    return "\\A(?:" + close_quote(piece) + ")\\z"
-
-
-def anchored_col(piece: Column) -> Column:
-    r"""Column form of :func:`anchored`, closing a trailing ``\Q`` quote."""
-    last_q = F.length(piece) - F.instr(F.reverse(piece), "Q\\")
-    last_e = F.length(piece) - F.instr(F.reverse(piece), "E\\")
-    open_quote = (F.instr(F.reverse(piece), "Q\\") > 0) & (
-        (F.instr(F.reverse(piece), "E\\") == 0) | (last_q > last_e)
-    )
-    body = F.when(open_quote, F.concat(piece, F.lit("\\E"))).otherwise(piece)
-    return F.concat(F.lit("\\A(?:"), body, F.lit(")\\z"))
-
-
 def compiles(piece: Column) -> Column:
     """True when a piece is a valid Java regular expression (JVM-side check)."""
     return F.call_function(
@@ -90,21 +56,32 @@ def compiles(piece: Column) -> Column:
     ).isNotNull()
 
 
-def invalid_pieces(spark: SparkSession, pieces: list[str]) -> list[str]:
-    """The pieces that are not valid Java regular expressions."""
+def anchored(piece: Column) -> Column:
+    r"""A pattern that matches exactly the strings ``piece`` fully matches; null if ``piece`` is invalid.
+
+    A piece may end in an open ``\Q`` quote or, under ``(?x)``, in a comment, which
+    would swallow the closing bracket; the first wrapping that compiles is used.
+    """
+    ends = ("", "\\E", "\n", "\\E\n")
+    wrapped = [F.concat(F.lit("\\A(?:"), piece, F.lit(end + ")\\z")) for end in ends]
+    return F.when(compiles(piece), F.coalesce(*(F.when(compiles(w), w) for w in wrapped)))
+
+
+def anchored_patterns(pieces: list[str]) -> list[str]:
+    """:func:`anchored` of each piece; raises ValueError naming every piece that does not compile."""
     if not pieces:
         return []
-    checked = spark.createDataFrame([(p,) for p in pieces], "piece string").select(
-        "piece", compiles(F.col("piece")).alias("ok")
-    )
-    return [r.piece for r in checked.collect() if not r.ok]
+    spark = SparkSession.active()
+    rows = spark.createDataFrame([(p,) for p in pieces], "piece string").select("piece", anchored(F.col("piece")).alias("regex")).collect()
+    if bad := [r.piece for r in rows if r.regex is None]:
+        raise ValueError(f"invalid pattern(s) in query: {bad!r}")
+    found = {r.piece: r.regex for r in rows}
+    return [found[p] for p in pieces]
 
 
 def require_valid(spark: SparkSession, pieces: list[str]) -> None:
     """Raise ValueError naming every piece that does not compile."""
-    bad = invalid_pieces(spark, pieces)
-    if bad:
-        raise ValueError(f"invalid pattern(s) in query: {bad!r}")
+    anchored_patterns(pieces)
 
 
 def term_predicate(term: Column, pieces: list[str]) -> Column:
@@ -124,7 +101,7 @@ def term_predicate(term: Column, pieces: list[str]) -> Column:
         return term.isin(literals) if literals else F.lit(False)
     exact = reduce(
         lambda a, b: a | b,
-        [term.rlike(anchored(p)) for p in patterns] + [term.rlike(anchored("\\Q" + w + "\\E")) for w in literals],
+        [term.rlike(p) for p in anchored_patterns(patterns)] + [term.rlike("\\A(?:\\Q" + w + "\\E)\\z") for w in literals],
     )
     prefixes = [literal_prefix(p) for p in patterns]
     if not all(prefixes):

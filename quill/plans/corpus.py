@@ -16,7 +16,7 @@ from quill.operators import ranking as R
 from quill.operators import search as S
 from quill.operators import stats as ST
 from quill.operators import text as TX
-from quill.sources.corpus import latest_versions
+from quill.sources.corpus import latest_names, latest_versions
 from quill.sources.lexicon import parse_lexicon
 from quill.sources.tables import read_table
 
@@ -171,12 +171,12 @@ def document_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def base_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that merge several files of the same base name."""
-    return ST.base_name_collisions(corpus(spark, base_dir))
+    return ST.base_name_collisions(latest_names(read_table(spark, base_dir, "text_files")))
 
 
 def check_doc_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents whose names the text index formats cannot carry."""
-    return ST.check_doc_names(corpus(spark, base_dir))
+    return ST.check_doc_names(latest_names(read_table(spark, base_dir, "text_files")))
 
 
 def corpus_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def latest_versions(files: DataFrame) -> DataFrame:
     )
 
 
+def latest_names(files: DataFrame) -> DataFrame:
+    """``(path, doc)`` of the paths that :func:`latest_versions` keeps, without moving their texts."""
+    latest = files.groupBy("path").agg(F.max_by(F.col("text").isNotNull(), "modified_at").alias("readable"))
+    return latest.where("readable").select("path", base_name(F.col("path")).alias("doc"))
+
+
 def read_corpus_files(spark: SparkSession, path_glob: str, full_path_names: bool = False) -> DataFrame:
     """Read every file under a glob as one document.
 

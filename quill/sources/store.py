@@ -16,6 +16,7 @@ a commit number that never completed is safe, so replays are idempotent.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,15 +116,19 @@ class BucketedStore:
 
     def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
         """Current rows of ``table`` (optionally of some buckets only), with ``bucket``."""
+        return self._read(table, self.commits(), buckets)
+
+    def _read(self, table: str, commits: list[dict], buckets: list[int] | None = None) -> DataFrame:
         latest: dict[int, list[int]] = {}
         schema = None
-        for record in self.commits():
+        replaced = {c for record in commits for c in record.get("replaces", {}).get(table, [])}
+        for record in commits:
             info = record["tables"].get(table)
-            if info is None:
+            if info is None or record["commit"] in replaced:
                 continue
             schema = StructType.fromJson(json.loads(info["schema"]))
             for b in info["buckets"]:
-                if info.get("append") and not info.get("replaces_parts"):
+                if info.get("append"):
                     latest.setdefault(b, [])
                     latest[b].append(record["commit"])
                 else:
@@ -155,20 +160,19 @@ class BucketedStore:
         commit: int,
         tables: dict[str, tuple[DataFrame, list[int]]],
         append: tuple[str, ...] = (),
-        replaces_parts: tuple[str, ...] = (),
+        replaces: dict[str, list[int]] | None = None,
     ) -> bool:
         """Write new rows for some buckets of some tables, then publish them at once.
 
         ``tables`` maps a table name to ``(rows, buckets)``: ``rows`` carries a
         ``bucket`` column and holds the complete new content of ``buckets`` (for
-        tables named in ``append``, rows added to them instead; for appended
-        tables named in ``replaces_parts``, the rows replace every earlier part
-        of their buckets, as a compaction does). Returns False (and writes
-        nothing) when ``commit`` is already published.
+        tables named in ``append``, rows added to them instead). ``replaces``
+        names, by table, the commits whose rows the new ones stand for. Returns
+        False (and writes nothing) when ``commit`` is already published.
         """
         if self.is_committed(commit):
             return False
-        record = {"commit": commit, "tables": {}}
+        record = {"commit": commit, "tables": {}, "replaces": replaces or {}}
         for name, (rows, buckets) in tables.items():
             data = rows.drop("bucket")
             rows.select(*data.columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
@@ -177,8 +181,21 @@ class BucketedStore:
             record["tables"][name] = {
                 "schema": data.schema.json(),
                 "buckets": sorted(set(buckets)),
-                "append": name in append or name in replaces_parts,
-                "replaces_parts": name in replaces_parts,
+                "append": name in append,
             }
         self._files.publish_text(f"{self._commit_dir()}/{commit:012d}.json", json.dumps(record))
         return True
+
+    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the parts of an appended table by ``merge`` of their rows; return how many commits that were.
+
+        Compactions have negative numbers, apart from those of the batches, and
+        name the commits they replace. Commits that come meanwhile stay valid.
+        """
+        commits = self.commits()
+        gone = {c for record in commits for c in record.get("replaces", {}).get(table, [])}
+        parts = [r["commit"] for r in commits if table in r["tables"] and r["commit"] not in gone]
+        if len(parts) > 1:
+            number = min(0, commits[0]["commit"]) - 1
+            self.commit(number, {table: (merge(self._read(table, commits)), list(range(self.buckets)))}, append=(table,), replaces={table: parts})
+        return len(parts) if len(parts) > 1 else 0

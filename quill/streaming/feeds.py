@@ -24,7 +24,7 @@ from quill.plans.corpus import lexicon
 from quill.session import new_run_dir
 from quill.sources.store import BucketedStore
 from quill.sources.tables import read_table
-from quill.streaming.sources import run_until_caught_up, table_stream
+from quill.streaming.sources import consume, run_until_caught_up, table_stream
 
 PARTS = "postings"
 
@@ -48,6 +48,7 @@ def start_compact_record_updates(records: DataFrame, store: BucketedStore, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id + 1):
+            consume(batch)
             return
         rows = build_index_compact(batch.select("path", base_name(F.col("path")).alias("doc"), "line"))
         rows = rows.withColumn("bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int"))
@@ -61,27 +62,24 @@ def start_compact_record_updates(records: DataFrame, store: BucketedStore, check
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _merge_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("term", "doc").agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
+
+
 def compact_index_of_parts(store: BucketedStore) -> DataFrame:
     """The compact index: appended parts merged per ``(term, doc)``."""
-    return (
-        store.read(PARTS)
-        .groupBy("term", "doc")
-        .agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
-    )
+    return _merge_parts(store.read(PARTS))
 
 
-def compact_parts(store: BucketedStore, commit: int) -> bool:
-    """Merge all appended parts into one part per bucket, as commit ``commit``.
+def compact_parts(store: BucketedStore) -> int:
+    """Merge all appended parts into one part per bucket; return how many commits it replaces.
 
     Readers keep seeing the same index; later reads touch one part per bucket
-    instead of one per micro-batch. Run it between micro-batches (for example
-    from the stream's own batch function every N batches) with an unused commit
-    number.
+    instead of one per micro-batch. It may run at any time between or during
+    micro-batches: parts that arrive meanwhile stay beside the merged one.
     """
-    merged = compact_index_of_parts(store).withColumn(
-        "bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int")
-    )
-    return store.commit(commit, {PARTS: (merged, list(range(store.buckets)))}, replaces_parts=(PARTS,))
+    return store.compact(PARTS, lambda rows: _merge_parts(rows).withColumn(
+        "bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int")))
 
 
 def stream_index_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
