@@ -24,6 +24,9 @@ from quill.llm.text_arrays import groups, mix, owners, sums_by_text
 
 UNDETERMINED = "und"
 NGRAM = 3
+#: N-gram vectors, and bytes of text, handled at once.
+STEP = 512
+TEXT_BYTES = 1 << 19
 _LETTER: list[np.ndarray] = []
 
 
@@ -103,8 +106,8 @@ def _lengths(text: np.ndarray, count: np.ndarray, n: int, dims: int) -> np.ndarr
 
 def _in_steps(ngrams: np.ndarray, dims: int) -> Iterator[tuple[slice, np.ndarray]]:
     """N-gram vectors, a bounded number at a time."""
-    for start in range(0, len(ngrams), 4096):
-        part = slice(start, start + 4096)
+    for start in range(0, len(ngrams), STEP):
+        part = slice(start, start + STEP)
         yield part, ngram_vectors(ngrams[part], dims)
 
 
@@ -118,7 +121,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", language: str = "lang", di
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in groups(batches, "text"):
+        for batch in groups(batches, "text", TEXT_BYTES):
             languages = np.array(batch.column("language").to_pylist(), object)
             ngrams, at, ngram, count, letters = ngram_counts(batch.column("text").to_pylist())
             weight = count / _lengths(at, count, len(letters), dims)[at] * (letters > 0)[at]
@@ -158,7 +161,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
         model = shared.value
         dims = model.prototypes.shape[1]
         names, scores = [], []
-        for batch in groups(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]), "text"):
+        for batch in groups(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]), "text", TEXT_BYTES):
             if not model.languages:
                 names += [UNDETERMINED] * batch.num_rows
                 scores += [0.0] * batch.num_rows
