@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quill.llm import decontaminate, language, mixing, near_duplicates, secret_scan
 from quill.llm.storage import written
 
+#: Documents handed to a Python worker at once; they can be long, and both sides hold a batch whole.
+BATCH_ROWS = 500
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Set for the session, as stages run only when their result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a language (no text, or no letter in it); give one to those that lack it."""
+    _in_small_batches(spark)
     found = language.identify_language(docs, language.fit_profiles(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    _in_small_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
@@ -30,6 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace secrets by a mask; all documents stay."""
+    _in_small_batches(spark)
     network = secret_scan.fit_secret_network(secret_scan.labelled_findings(docs))
     masked = secret_scan.redact_secrets(docs, network)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
