@@ -3,7 +3,8 @@
 Each function takes ``(spark, base_dir)``, where ``base_dir`` holds the raw
 tables as ``<name>.parquet``, and returns a lazy DataFrame. The corpus is the
 current version of every delivered path; the index is built in the same plan,
-so Catalyst prunes and pushes filters through the whole chain.
+so Catalyst prunes and pushes filters through the whole chain. Searches given an
+``index_dir`` read the index stored there instead, and no text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from quill.operators import stats as ST
 from quill.operators import text as TX
 from quill.sources.corpus import latest_names, latest_versions
 from quill.sources.lexicon import parse_lexicon
+from quill.sources.store import load_index
 from quill.sources.tables import read_table
 
 DEFAULT_QUERY = "that wi[a-z]*"
@@ -38,6 +40,11 @@ def standard_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.build_index(postings(spark, base_dir))
 
 
+def searched_index(spark: SparkSession, base_dir: str, index_dir: str | None) -> DataFrame:
+    """The standard index stored at ``index_dir``, or without one that of the corpus."""
+    return load_index(spark, index_dir) if index_dir else standard_index(spark, base_dir)
+
+
 def compact_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact index ``(term, doc, hits)`` of the corpus."""
     return I.build_index_compact(corpus(spark, base_dir))
@@ -93,9 +100,9 @@ def posting_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.posting_lists(standard_index(spark, base_dir))
 
 
-def search_word(spark: SparkSession, base_dir: str, word: str = "that") -> DataFrame:
+def search_word(spark: SparkSession, base_dir: str, word: str = "that", index_dir: str | None = None) -> DataFrame:
     """Index rows of one word, exact and case-sensitive."""
-    return S.search_word(standard_index(spark, base_dir), word)
+    return S.search_word(searched_index(spark, base_dir, index_dir), word)
 
 
 def search_word_folded(spark: SparkSession, base_dir: str, word: str = "That") -> DataFrame:
@@ -103,9 +110,9 @@ def search_word_folded(spark: SparkSession, base_dir: str, word: str = "That") -
     return S.search_word_folded(compact_index(spark, base_dir), word)
 
 
-def match_terms(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def match_terms(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY, index_dir: str | None = None) -> DataFrame:
     """Index terms selected by the query's patterns."""
-    return S.match_terms(standard_index(spark, base_dir), split_query(query))
+    return S.match_terms(searched_index(spark, base_dir, index_dir), split_query(query))
 
 
 def term_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,19 +120,19 @@ def term_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequencies(spark, base_dir)
 
 
-def search_any(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def search_any(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY, index_dir: str | None = None) -> DataFrame:
     """OR search over corpus lines."""
-    return S.search_any(standard_index(spark, base_dir), split_query(query))
+    return S.search_any(searched_index(spark, base_dir, index_dir), split_query(query))
 
 
-def search_all(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def search_all(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY, index_dir: str | None = None) -> DataFrame:
     """AND search over corpus lines, one row per combination of positions."""
-    return S.search_all(standard_index(spark, base_dir), split_query(query))
+    return S.search_all(searched_index(spark, base_dir, index_dir), split_query(query))
 
 
-def search_all_grouped(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def search_all_grouped(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY, index_dir: str | None = None) -> DataFrame:
     """AND search over corpus lines, one row per line."""
-    return S.search_all_grouped(standard_index(spark, base_dir), split_query(query))
+    return S.search_all_grouped(searched_index(spark, base_dir, index_dir), split_query(query))
 
 
 def lexicon_hits(spark: SparkSession, base_dir: str) -> DataFrame:

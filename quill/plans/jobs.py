@@ -18,7 +18,7 @@ from quill.operators import ranking as R
 from quill.operators import requests as RQ
 from quill.operators import search as S
 from quill.operators.incremental import apply_changes, current_index, initialize
-from quill.operators.text import split_lines, standard_postings
+from quill.operators.text import split_lines
 from quill.plans import corpus as C
 from quill.plans import records as RP
 from quill.session import new_run_dir
@@ -75,7 +75,8 @@ def build_compact_index_job(spark: SparkSession, base_dir: str, out_dir: str | N
 def export_index_tuple(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the corpus's standard index as tuple-format text: ``(term, line)`` read back."""
     out = _out(spark, out_dir, "export-tuple")
-    index = C.standard_index(spark, base_dir)
+    save_index(C.standard_index(spark, base_dir), f"{out}/index")
+    index = load_index(spark, f"{out}/index")
     write_lines(tuple_lines(index), f"{out}/index_tuple")
     unwritable_docs(index).write.parquet(f"{out}/unwritable_docs")
     written = spark.read.text(f"{out}/index_tuple").select(F.col("value").alias("line"))
@@ -85,7 +86,8 @@ def export_index_tuple(spark: SparkSession, base_dir: str, out_dir: str | None =
 def export_index_tab(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the compact index of the line records as tab text in term order: ``(term, line)``."""
     out = _out(spark, out_dir, "export-tab")
-    index = RP.compact_record_index(spark, base_dir)
+    save_index(RP.compact_record_index(spark, base_dir), f"{out}/index")
+    index = load_index(spark, f"{out}/index")
     write_lines(tab_lines(index), f"{out}/index_tab", ordered_by="term")
     unwritable_docs(index).write.parquet(f"{out}/unwritable_docs")
     written = spark.read.text(f"{out}/index_tab").select(F.col("value").alias("line"))
@@ -122,13 +124,19 @@ def format_line_hit(doc: str = "doc", line_no: str = "line_no", positions: str =
 
 
 def search_phrase_job(
-    spark: SparkSession, base_dir: str, mode: str = "OR", query: str = C.DEFAULT_QUERY, out_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    mode: str = "OR",
+    query: str = C.DEFAULT_QUERY,
+    out_dir: str | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Find corpus lines holding any (OR) or all (AND) query terms and write them with their text.
 
-    Unknown modes and invalid patterns are rejected before any work. Only
+    Unknown modes and invalid patterns are rejected before any work. Hits come
+    from the index stored at ``index_dir``, if given, and are written first. Only
     documents with hits are split into lines (a semi join), and hits are
-    paired with every line text of their ``(doc, line_no)``. Writes
+    paired with every line text of their ``(doc, line_no)``. Writes ``hits/`` and
     ``result/`` (Parquet) and ``result_text/`` (one formatted line per row).
     """
     if mode not in MODES:
@@ -137,7 +145,8 @@ def search_phrase_job(
     require_valid(spark, pieces)
     out = _out(spark, out_dir, "search-phrase")
     corpus = C.corpus(spark, base_dir)
-    hits = phrase_hits(I.build_index(standard_postings(corpus)), mode, pieces)
+    phrase_hits(C.searched_index(spark, base_dir, index_dir), mode, pieces).write.parquet(f"{out}/hits")
+    hits = spark.read.parquet(f"{out}/hits")
     hit_docs = corpus.join(hits.select("doc").distinct(), "doc", "left_semi")
     result = S.attach_line_text(hits, split_lines(hit_docs))
     result.select("doc", "line_no", "positions", "line_text").write.parquet(f"{out}/result")

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from quill.plans import jobs
+from quill.plans import corpus, jobs
 
 FILES = [
     ("docs/a.txt", "The modem is a Device.\n\nA good modem, a GOOD computer!\n"),
@@ -62,3 +62,29 @@ def test_build_index_job_keeps_existing_index(spark, tables, scratch_dir):
     with pytest.raises(Exception):
         jobs.build_index_job(spark, tables, out_dir=scratch_dir)
     assert jobs.build_index_job(spark, tables, out_dir=scratch_dir, overwrite=True).count() == 14
+
+
+def test_searches_read_only_a_stored_index(spark, tables, scratch_dir):
+    jobs.build_index_job(spark, tables, out_dir=scratch_dir)
+    index = f"{scratch_dir}/index"
+    found = corpus.search_word(spark, "no-such-folder", "modem", index_dir=index)
+    assert sorted((r.doc, len(r.hits)) for r in found.collect()) == [("a.txt", 2), ("e.txt", 2), ("my file.txt", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(term,modem)" in plan and "text_files" not in plan
+    for search in (corpus.match_terms, corpus.search_any, corpus.search_all, corpus.search_all_grouped):
+        stored = search(spark, "no-such-folder", "modem goo.", index_dir=index)
+        assert sorted(stored.collect()) == sorted(search(spark, tables, "modem goo.").collect())
+
+
+def test_phrase_job_on_a_stored_index(spark, tables, scratch_dir):
+    jobs.build_index_job(spark, tables, out_dir=scratch_dir)
+    result = jobs.search_phrase_job(spark, tables, "AND", "good computer", f"{scratch_dir}/found", f"{scratch_dir}/index")
+    text = "a good modem, a good computer!"
+    assert sorted(map(tuple, result.collect())) == [("a.txt", 2, [6, 2], text), ("a.txt", 2, [6, 5], text)]
+
+
+def test_exports_build_the_index_once(spark, tables, scratch_dir):
+    lines = {r.term: r.line for r in jobs.export_index_tuple(spark, tables, out_dir=scratch_dir).collect()}
+    assert lines["modem"] == "(modem,a.txt:1#2;2#3; e.txt:1#3;1#4;)"
+    assert [r.doc for r in spark.read.parquet(f"{scratch_dir}/unwritable_docs").collect()] == ["my file.txt"]
+    assert spark.read.parquet(f"{scratch_dir}/index").count() == 14
