@@ -193,37 +193,46 @@ def refresh_index_from_events(
 def serve_search_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid logged request against stored indexes and write its results.
 
-    Builds and stores the standard index once, then writes, keyed by
-    ``request_id``: ``word_results`` (index rows of each looked-up word),
-    ``phrase_results`` (hit lines of each phrase search, OR or AND, expanded
-    AND rows included) and ``rankings`` (the lexicon ranking, written once and
-    referenced by every ranking request); invalid requests go to
+    Stores the standard index of the corpus and the compact index of the line
+    records once. Word lookups sent to the ``hadoop`` framework (in any case,
+    padded or not) are answered from the compact index, ignoring case; all other
+    requests from the standard index. Writes ``word_results`` (index rows of each
+    looked-up word, by ``request_id``), ``phrase_queries`` (the query of each
+    phrase search), ``phrase_results`` (hit lines, OR or AND, expanded AND rows
+    included, once per distinct query) and ``rankings`` (the lexicon ranking,
+    written once for all ranking requests); invalid requests go to
     ``quarantine``. Returns one summary row per distinct request: ``(request_id,
     op, valid, reason, result_rows)``.
     """
     out = _out(spark, out_dir, "serve-requests")
-    checked = RQ.validate_requests(read_table(spark, base_dir, "search_requests"))
+    checked = RQ.validate_requests(read_table(spark, base_dir, "search_requests"), "framework")
     checked.write.parquet(f"{out}/requests")
     checked = spark.read.parquet(f"{out}/requests")
     checked.where(~F.col("valid")).select("request_id", "op", "data", "reason").write.parquet(f"{out}/quarantine")
 
     save_index(C.standard_index(spark, base_dir), f"{out}/index")
     index = load_index(spark, f"{out}/index")
+    save_index(RP.compact_record_index(spark, base_dir), f"{out}/index_compact")
+    compact = load_index(spark, f"{out}/index_compact")
 
-    words = RQ.word_requests(checked)
-    word_rows = words.join(index, words["word"] == index["term"]).select("request_id", "term", "doc", "hits")
-    word_rows.write.parquet(f"{out}/word_results")
+    folded = F.coalesce(F.lower(F.trim("framework")) == "hadoop", F.lit(False))
+    words = RQ.word_requests(checked.where(~folded)).withColumnRenamed("word", "term")
+    folded_words = RQ.word_requests(checked.where(folded)).select("request_id", F.lower("word").alias("term"))
+    word_rows = words.join(index, "term").unionByName(folded_words.join(compact, "term"))
+    word_rows.select("request_id", "term", "doc", "hits").write.parquet(f"{out}/word_results")
 
-    phrases = RQ.phrase_requests(checked)
-    postings = I.explode_postings(index)
-    phrase_rows = _phrase_results(phrases, index.select("term").distinct(), postings)
-    phrase_rows.write.parquet(f"{out}/phrase_results")
+    # Pieces hold no space, so mode and pieces joined by spaces name a query.
+    phrases = RQ.phrase_requests(checked).withColumn("query", F.concat_ws(" ", "mode", "pieces"))
+    phrases.select("request_id", "query").write.parquet(f"{out}/phrase_queries")
+    queries = phrases.select("query", "mode", "pieces").distinct()
+    _phrase_results(queries, index.select("term").distinct(), I.explode_postings(index)).write.parquet(f"{out}/phrase_results")
 
     _write_ranking(spark, C.scores(spark, base_dir), f"{out}/rankings")
 
+    sizes = spark.read.parquet(f"{out}/phrase_results").groupBy("query").agg(F.count("*").alias("n"))
     counts = (
         spark.read.parquet(f"{out}/word_results").groupBy("request_id").agg(F.sum(F.size("hits")).alias("n"))
-        .unionByName(spark.read.parquet(f"{out}/phrase_results").groupBy("request_id").agg(F.count("*").alias("n")))
+        .unionByName(spark.read.parquet(f"{out}/phrase_queries").join(sizes, "query").select("request_id", "n"))
     )
     ranked = spark.read.parquet(f"{out}/rankings/scores").count()
     n = F.when(F.col("op") == "positivityRank", F.lit(ranked)).otherwise(F.coalesce("n", F.lit(0)))
@@ -232,28 +241,28 @@ def serve_search_requests(spark: SparkSession, base_dir: str, out_dir: str | Non
     )
 
 
-def _phrase_results(phrases: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """``(request_id, doc, line_no, positions)`` for many phrase searches at once.
+def _phrase_results(queries: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(query, doc, line_no, positions)`` for many phrase searches ``(query, mode, pieces)`` at once.
 
     OR rows list all matched positions of a line; AND rows are one per
     combination of one position per matched term, terms in ascending order.
     """
-    request_pieces = phrases.select("request_id", F.explode(F.array_distinct("pieces")).alias("piece"))
-    request_terms = (
-        request_pieces.join(RQ.piece_matches(request_pieces, terms), "piece").select("request_id", "term").distinct()
+    query_pieces = queries.select("query", F.explode(F.array_distinct("pieces")).alias("piece"))
+    query_terms = (
+        query_pieces.join(RQ.piece_matches(query_pieces, terms), "piece").select("query", "term").distinct()
     )
-    n_terms = request_terms.groupBy("request_id").agg(F.count("*").alias("n_terms"))
+    n_terms = query_terms.groupBy("query").agg(F.count("*").alias("n_terms"))
     line_terms = (
-        request_terms.join(postings, "term")
-        .groupBy("request_id", "doc", "line_no", "term")
+        query_terms.join(postings, "term")
+        .groupBy("query", "doc", "line_no", "term")
         .agg(F.array_sort(F.collect_list("pos")).alias("ps"))
     )
-    lines = line_terms.groupBy("request_id", "doc", "line_no").agg(
+    lines = line_terms.groupBy("query", "doc", "line_no").agg(
         F.array_sort(F.collect_list(F.struct("term", "ps"))).alias("terms")
-    ).join(phrases.select("request_id", "mode"), "request_id").join(n_terms, "request_id")
+    ).join(queries.select("query", "mode"), "query").join(n_terms, "query")
     any_rows = lines.where(F.col("mode") == "OR").select(
-        "request_id", "doc", "line_no", F.array_sort(F.flatten(F.transform("terms", lambda t: t["ps"]))).alias("positions")
+        "query", "doc", "line_no", F.array_sort(F.flatten(F.transform("terms", lambda t: t["ps"]))).alias("positions")
     )
     all_lines = lines.where((F.col("mode") == "AND") & (F.size("terms") == F.col("n_terms")))
-    all_rows = S.expand_combinations(all_lines, ["request_id", "doc", "line_no"])
+    all_rows = S.expand_combinations(all_lines, ["query", "doc", "line_no"])
     return any_rows.unionByName(all_rows)

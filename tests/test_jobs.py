@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from quill.plans import corpus, jobs
+from quill.plans import corpus, jobs, service
 
 FILES = [
     ("docs/a.txt", "The modem is a Device.\n\nA good modem, a GOOD computer!\n"),
@@ -88,3 +88,43 @@ def test_exports_build_the_index_once(spark, tables, scratch_dir):
     assert lines["modem"] == "(modem,a.txt:1#2;2#3; e.txt:1#3;1#4;)"
     assert [r.doc for r in spark.read.parquet(f"{scratch_dir}/unwritable_docs").collect()] == ["my file.txt"]
     assert spark.read.parquet(f"{scratch_dir}/index").count() == 14
+
+
+def test_logged_requests_are_answered_and_written(spark, tables, scratch_dir):
+    """The requests and line records are made up for this test."""
+    t = dt.datetime(2026, 1, 1)
+    log = [
+        (1, "spark", "searchWord", "modem"),
+        (1, "spark", "searchWord", "modem"),
+        (2, "spark", "searchWord", "MODEM"),
+        (3, " Hadoop", "searchWord", "MODEM"),
+        (4, None, "searchPhrase", "OR modem  device"),
+        (5, "spark", "searchPhrase", "OR modem device"),
+        (6, "hadoop", "searchPhrase", "AND good computer"),
+        (7, "spark", "positivityRank", None),
+        (8, "spark", "searchPhrase", "OR a[b"),
+        (9, "spark", "searchWord", " Modem "),
+    ]
+    spark.createDataFrame(
+        [(i, t, t, f, op, data) for i, f, op, data in log],
+        "request_id long, sent_at timestamp, received_at timestamp, framework string, op string, data string",
+    ).write.parquet(f"{scratch_dir}/in/search_requests.parquet")
+    spark.createDataFrame(
+        [("big/notes.txt", 0, "Modem modem"), ("big/notes.txt", 12, "other words"), ("big/notes.txt", 0, "Modem modem")],
+        "path string, line_offset long, line string",
+    ).write.parquet(f"{scratch_dir}/in/text_lines.parquet")
+    for name in ("text_files", "lexicon_lines"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{scratch_dir}/in/{name}.parquet")
+
+    out = f"{scratch_dir}/out"
+    found = jobs.serve_search_requests(spark, f"{scratch_dir}/in", out_dir=out)
+    sizes = {r.request_id: r.result_rows for r in found.collect()}
+    assert sizes == {1: 5, 2: 0, 3: 2, 4: 5, 5: 5, 6: 2, 7: 4, 8: None, 9: 0}
+    words = spark.read.parquet(f"{out}/word_results")
+    assert {(r.request_id, r.doc) for r in words.collect()} == {(1, "a.txt"), (1, "e.txt"), (1, "my file.txt"), (3, "notes.txt")}
+    phrases = spark.read.parquet(f"{out}/phrase_results")
+    assert {r["query"]: r["count"] for r in phrases.groupBy("query").count().collect()} == {"OR modem device": 5, "AND good computer": 2}
+    assert [r.request_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [8]
+
+    top = service.top_requested_words(spark, f"{scratch_dir}/in")
+    assert [tuple(r) for r in top.collect()] == [(1, "modem", 4)]
