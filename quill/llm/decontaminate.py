@@ -112,6 +112,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without those that hold any benchmark passage."""
+    """``docs`` without those that hold any benchmark passage. Rows without an id can't be told apart and stay."""
     found = find_contamination(docs, benchmark, doc_id, text, **options).where("n_hit > 0").select(F.col("doc_id").alias("leaked_id"))
-    return docs.join(small_side(written(docs.sparkSession, found, "leaked")), F.col(doc_id) == F.col("leaked_id"), "left_anti")
+    leaked = small_side(written(docs.sparkSession, found, "leaked"))
+    return docs.join(leaked, docs[doc_id] == leaked.leaked_id, "left_anti")

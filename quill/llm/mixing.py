@@ -68,13 +68,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     weighs the square root of its size. Every document is kept once: when a
     source has run out, its slots stay empty and the others keep their relative
     weights. A null source is a source of its own; a source without a weight is an error.
-    Ids must be unique and not null.
+    Rows that share an id, or have none, stand at one place.
     """
     spark = docs.sparkSession
     amount = F.coalesce((F.char_length("text") if size is None else size).cast("long"), F.lit(0))
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null"))
-    mixed = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 11) / F.lit(float(1 << 53))
-    own = written(spark, docs.select(F.col(doc_id).alias("own_id"), name.alias("own_source"), amount.alias("amount"), mixed.alias("random")), "mix_sizes")
+    mixed = F.shiftrightunsigned(F.xxhash64("own_id"), 11) / F.lit(float(1 << 53))
+    own = docs.select(F.col(doc_id).alias("own_id"), name.alias("own_source"), amount.alias("amount"))
+    own = own.groupBy("own_id").agg(F.min("own_source").alias("own_source"), F.sum("amount").alias("amount"))
+    own = written(spark, own.withColumn("random", mixed), "mix_sizes")
     totals = {r.own_source: (r.n, r.amount) for r in own.groupBy("own_source").agg(F.count("*").alias("n"), F.sum("amount").alias("amount")).limit(cycle + 1).collect()}
     if weights is None:
         share = {name: max(total, 1) ** 0.5 for name, (_, total) in totals.items()}
@@ -101,5 +103,6 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     placed = placed.select("own_id", "own_source", "n_slots", F.floor(start / block).alias("nth"), (start % block).alias("mix_place"))
     placed = placed.withColumn("turn", F.col("nth") % F.col("n_slots")).join(F.broadcast(plan.select("own_source", "turn", "slot")), ["own_source", "turn"])
     placed = placed.select("own_id", (F.floor(F.col("nth") / F.col("n_slots")) * cycle + F.col("slot")).alias("mix_slot"), "mix_place")
-    kept = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
-    return docs.select(*kept).join(small_side(written(spark, placed, "mix_places")), F.col(doc_id) == F.col("own_id")).drop("own_id")
+    kept = docs.select(*(c for c in docs.columns if c not in ("mix_slot", "mix_place")))
+    placed = small_side(written(spark, placed, "mix_places"))
+    return kept.join(placed, kept[doc_id].eqNullSafe(placed.own_id)).drop(placed.own_id)

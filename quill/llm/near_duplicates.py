@@ -148,8 +148,17 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without the near duplicates: of each class the document with the smallest id stays."""
-    found = similarity_classes(docs, doc_id, text, **options)
-    repeated = found.where("class_id != doc_id").select(F.col("doc_id").alias("repeated_id"))
-    repeated = small_side(written(docs.sparkSession, repeated, "repeated"))
-    return docs.join(repeated, docs[doc_id].cast("long") == repeated.repeated_id, "left_anti")
+    """``docs`` without the near duplicates: of each class the document with the smallest id stays.
+
+    Rows with the same id and text are one document, of which one row stays. Rows
+    without an id can't be told apart and stay.
+    """
+    classes = written(docs.sparkSession, similarity_classes(docs, doc_id, text, **options), "classes")
+    repeated = small_side(classes.where("class_id != doc_id").select(F.col("doc_id").alias("repeated_id")))
+    kept = docs.join(repeated, docs[doc_id].cast("long") == repeated.repeated_id, "left_anti")
+    twice = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("twice_id"))
+    if twice.isEmpty():
+        return kept
+    twice = small_side(written(docs.sparkSession, twice, "repeated_rows"))
+    same = kept[doc_id].cast("long") == twice.twice_id
+    return kept.join(twice, same, "left_anti").unionByName(kept.join(twice, same, "left_semi").dropDuplicates([doc_id, text]))
