@@ -32,13 +32,21 @@ def test_short_blocks_go_with_the_nearest_decided_one():
 
 
 def test_each_source_stays_within_one_block_of_its_share():
-    slots = mixing.slots_by_weight({"a": 5, "b": 3, "c": 1.3, "d": 0.01}, 1000)
-    assert sum(slots.values()) == 1000 and min(slots.values()) >= 1
+    weights = {"a": 5, "b": 3, "c": 1.3, "d": 0.00123} | {f"small {i}": 0.0007 + i / 1e7 for i in range(1200)}
+    total, n = sum(weights.values()), 30_000
+    plan = mixing.plan_slots(weights, {name: int(w / total * n) + 2 for name, w in weights.items()})
+    order = sorted((slot, name) for name, slots in plan.items() for slot in slots)[:n]
+    assert [slot for slot, _ in order] == list(range(n))
     seen = Counter()
-    for t, name in enumerate(mixing.plan_cycle(slots), 1):
+    for t, (_, name) in enumerate(order, 1):
         seen[name] += 1
-        assert all(abs(seen[s] - n * t / 1000) < 1 for s, n in slots.items())
-    assert seen == slots
+        assert abs(seen[name] - weights[name] / total * t) < 1
+        if t % 1000 == 0:
+            assert all(abs(seen[s] - w / total * t) < 1 for s, w in weights.items())
+
+
+def test_a_source_that_has_run_out_leaves_its_slots_empty():
+    assert {name: list(slots) for name, slots in mixing.plan_slots({"a": 1, "b": 1}, {"a": 1, "b": 3}).items()} == {"a": [0], "b": [1, 2, 4]}
 
 
 def test_mixing_keeps_every_document_and_follows_weights(table, monkeypatch):
