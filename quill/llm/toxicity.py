@@ -21,24 +21,35 @@ from quill.llm.text_arrays import PRIME, groups, mix, piece_hashes, sums_by_text
 
 #: Bytes of a piece. What is called a word below is one piece.
 PIECE_BYTES = 5
-#: Words and pairs with a smaller share of either class's words are left to the shared counts. At most 2 / LEAST_SHARE of each are kept.
-LEAST_SHARE = 4e-6
-#: Words after fewer different words, and pairs met less often, are left to the shared counts, too.
-LEAST_COUNT = 5
+#: Words and pairs, the most frequent ones, that are sent to all workers. Texts are joined with the others.
+COMMON_ROWS = 2_000_000
+#: Bits, by hash, that tell workers which words and pairs the table of the others can't have; a power of two.
+FILTER_BITS = 1 << 27
 PASSAGE = 2
 #: Labelled documents that the probabilities are fitted on, at most.
 CALIBRATION_ROWS = 20_000
+CLASSES = ("toxic", "ordinary")
+#: What is known of a word (its share after an unknown word, the weight of that share after this word, how many words follow it) or, with a word before, of a pair (its discounted count).
+VALUES = [f"{c}{of}" for of in ("", "_backoff", "_from") for c in CLASSES]
 
 
 @dataclass
-class ToxicityModel:
-    """Sorted keys with their smoothed shares; column 0 is toxic, 1 ordinary."""
+class Counts:
+    """Sorted keys of words and pairs with their ``VALUES``."""
 
     words: np.ndarray
-    follows: np.ndarray  # P(word) after an unknown word
-    backoff: np.ndarray  # weight of that after a known word
+    of_words: np.ndarray
     pairs: np.ndarray
-    seen: np.ndarray  # P(word | word before) beyond the backoff
+    of_pairs: np.ndarray
+
+
+@dataclass
+class ToxicityModel:
+    """Common words and pairs, the table of all others, and the values of words that no labelled text has."""
+
+    common: Counts
+    rare: DataFrame
+    rare_bits: np.ndarray
     unknown: np.ndarray
     weights: np.ndarray
 
@@ -72,34 +83,104 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-def text_features(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Per text: 1, the log-likelihood difference per word of its strongest passage, and of all its words."""
+def _counts(rows: pa.Table | pa.StructArray) -> Counts:
+    """From rows ``(before, word, *VALUES)``; those of words have 0 as the word before."""
+    column = (lambda name: rows.column(name).to_numpy()) if isinstance(rows, pa.Table) else (lambda name: rows.field(name).to_numpy(zero_copy_only=False))
+    before, words = (column(name).astype(np.int64).view(np.uint64) for name in ("before", "word"))
+    values = np.stack([column(name) for name in VALUES], axis=1).astype(np.float32)
+    lone = before == 0
+    keys, at = np.unique(words[lone], return_index=True)
+    pairs, pairs_at = np.unique(_pair(before, words)[~lone], return_index=True)
+    return Counts(keys, values[lone][at], pairs, values[~lone][pairs_at, :2])
+
+
+def _bits(rows: DataFrame) -> np.ndarray:
+    """A bit for each hash of ``rows (before, word)``, as 64-bit values."""
+    rows = rows.select(F.expr(f"(before ^ word) & {FILTER_BITS - 1}L").alias("bit"))
+    found = rows.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()  # FILTER_BITS / 64 rows at most
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return out.view(np.uint64)
+
+
+def _may_have(bits: np.ndarray, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    bit = (before ^ words) & np.uint64(FILTER_BITS - 1)
+    return (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def text_features(texts: pa.Array, parts: list[Counts], unknown: np.ndarray) -> np.ndarray:
+    """Per text: the log-likelihood difference per word of its strongest passage, and of all its words."""
     words, before, offsets = _tokens(texts)
     known, at = np.unique(words, return_inverse=True)
-    place, there = _lookup(model.words, known)
-    follows = np.where(there[:, None], model.follows[place] if len(model.words) else 0, model.unknown)
-    backoff = np.where(there[:, None], model.backoff[place] if len(model.words) else 1, 1.0)
-    after = np.ones((len(words), 2))
-    after[1:] = backoff[at[:-1]]
-    after[before == 0] = 1
-    share = after * follows[at]
-    place, there = _lookup(model.pairs, _pair(before, words))
-    if len(model.pairs):
-        share += np.where(there[:, None], model.seen[place], 0)
+    of_words, of_pairs = np.tile(unknown, (len(known), 1)), np.zeros((len(words), 2))
+    keys = _pair(before, words)
+    for part in parts:
+        for wanted, own, values, out in ((known, part.words, part.of_words, of_words), (keys, part.pairs, part.of_pairs, of_pairs)):
+            place, there = _lookup(own, wanted)
+            out[there] = values[place[there]]
+    last = np.tile([1.0, 1.0, 0.0, 0.0], (len(words), 1))  # backoff and followers of the word before
+    last[1:] = of_words[at[:-1], 2:]
+    last[before == 0] = [1, 1, 0, 0]
+    share = last[:, :2] * of_words[at, :2] + np.where(last[:, 2:] > 0, of_pairs / np.maximum(last[:, 2:], 1), 0)
     gain = np.log(share[:, 0]) - np.log(share[:, 1])
     sums = np.concatenate([[0.0], np.cumsum(gain)])
     n = np.diff(offsets)
     ends = np.minimum(np.arange(len(words)) + PASSAGE, np.repeat(offsets[1:], n))
     starts = np.maximum(ends - PASSAGE, np.repeat(offsets[:-1], n))
-    out = np.zeros((len(n), 3))
-    out[:, 0] = 1
+    out = np.zeros((len(n), 2))
     some = n > 0
     if some.any():
-        out[some, 1] = np.maximum.reduceat((sums[ends] - sums[starts]) / (ends - starts), offsets[:-1][some])
-        out[some, 2] = sums_by_text(gain, offsets)[some] / n[some]
+        out[some, 0] = np.maximum.reduceat((sums[ends] - sums[starts]) / (ends - starts), offsets[:-1][some])
+        out[some, 1] = sums_by_text(gain, offsets)[some] / n[some]
     return out
 
 
+def _with_features(docs: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """Add the ``text_features`` of each text as the array ``name``.
+
+    The words and pairs of texts that are not common are joined with the table
+    of the rare ones, once for each group of texts; what is found goes back to its texts.
+    """
+    spark = docs.sparkSession
+    shown = spark.sparkContext.broadcast((model.common, model.unknown))
+    bits = spark.sparkContext.broadcast(model.rare_bits)
+
+    def not_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shown.value[0]
+        for batch in groups(batches, "text", 4 << 20):
+            words, before, offsets = _tokens(batch.column("text"))
+            own = np.repeat(batch.column("text_key").to_numpy(), np.diff(offsets))
+            lone = _may_have(bits.value, np.zeros_like(words), words) & ~_lookup(common.words, words)[1]
+            paired = (before != 0) & _may_have(bits.value, before, words) & ~_lookup(common.pairs, _pair(before, words))[1]
+            before = np.concatenate([np.zeros(lone.sum(), np.uint64), before[paired]])
+            words, own = (np.concatenate([x[lone], x[paired]]) for x in (words, own))
+            order = np.lexsort((own, words, before))
+            before, words, own = before[order], words[order], own[order]
+            new = np.ones(len(words), bool)
+            new[1:] = (before[1:] != before[:-1]) | (words[1:] != words[:-1])
+            single = new.copy()
+            single[1:] |= own[1:] != own[:-1]
+            starts = np.append(np.flatnonzero(new[single]), single.sum()).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"before": before[new].view(np.int64), "word": words[new].view(np.int64), "text_keys": pa.ListArray.from_arrays(starts, own[single])})
+
+    texts = docs.select(F.xxhash64(F.col(text).cast("string")).alias("text_key"), F.col(text).cast("string").alias("text"))
+    wanted = texts.mapInArrow(not_common, "before long, word long, text_keys array<long>")
+    found = wanted.join(model.rare, ["before", "word"]).select(F.explode("text_keys").alias("text_key"), "before", "word", *VALUES).distinct()
+    found = written(spark, found.groupBy("text_key").agg(F.collect_list(F.struct("before", "word", *VALUES)).alias("rare")), "rare_words")
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        out = [np.zeros((0, 2))]
+        for batch in groups(iter([pa.RecordBatch.from_arrays([texts, rare], ["text", "rare"])]), "text"):
+            common, unknown = shown.value
+            out.append(text_features(batch.column("text"), [common, _counts(batch.column("rare").flatten())], unknown))
+        values = np.concatenate(out)
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 2, dtype=np.int32), values.ravel())
+
+    joined = docs.join(found, F.xxhash64(docs[text].cast("string")) == found["text_key"], "left")
+    return joined.select(*(docs[c] for c in docs.columns if c != name), features(docs[text].cast("string"), found["rare"]).alias(name))
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from all of ``labelled (doc_id, text, label)``, where label 1 is toxic and 0 is not; others take no part.
 
@@ -110,49 +191,41 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     labelled = labelled.where("label in (0, 1)")
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     pairs = labelled.where(~apart).select("text", "label").mapInArrow(_count, "before long, word long, toxic int, ordinary int")
-    both = ("toxic", "ordinary")
-    pairs = written(spark, pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in both)), "word_pairs")
-    totals = pairs.agg(*(F.sum(c).alias(c) for c in both), *(F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in both for n in (1, 2)), *(F.count_if(F.col(c) > 0).alias(f"{c}_pairs") for c in both), F.count("*").alias("pairs")).first()
-    size = np.array([max(totals[c] or 0, 1) for c in both], float)
-    n_pairs = np.array([max(totals[f"{c}_pairs"], 1) for c in both], float)
-    discount = np.array([totals[f"{c}1"] / max(totals[f"{c}1"] + 2 * totals[f"{c}2"], 1) for c in both]).clip(0.1, 0.95)
-
-    often = lambda: F.greatest(*(F.col(c) / float(s) for c, s in zip(both, size))) >= LEAST_SHARE
-    after = pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in both), *(F.count_if(F.col(c) > 0).alias(f"{c}_after") for c in both), F.count("*").alias("after"))
-    after = written(spark, after, "words")
-    n_words, *n_own = after.agg(F.count("*"), *(F.count_if(F.col(f"{c}_after") > 0) for c in both)).first()
-    followed = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(c).alias(f"{c}_from") for c in both), *(F.count_if(F.col(c) > 0).alias(f"{c}_to") for c in both))
-    kept = after.where(often() & (F.col("after") >= LEAST_COUNT))
-    words = kept.join(followed, "word", "left").na.fill(0).toPandas()  # bounded by LEAST_SHARE
-    seen = pairs.where(often() & (F.col("toxic") + F.col("ordinary") >= LEAST_COUNT)).toPandas()
-
-    columns = lambda table, name: np.stack([table[name.format(c)].to_numpy(float) for c in both], axis=1)
-    left = discount * np.maximum(n_own, 1) / n_pairs  # what the discounts leave to the shared counts
-    shared = np.maximum(words["after"].to_numpy(float) - 0.5, 0)[:, None] / max(totals["pairs"], 1)
-    follows = np.maximum(columns(words, "{}_after") - discount, 0) / n_pairs + left * shared
-    unknown = np.full(2, left.mean() * 0.5 / max(totals["pairs"], 1))
-    came = columns(words, "{}_from")
-    backoff = np.where(came > 0, discount * columns(words, "{}_to") / np.maximum(came, 1), 1.0)
-    keys = words["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, follows, backoff, came = keys[order], follows[order], backoff[order], came[order]
-    place, there = _lookup(keys, seen["before"].to_numpy(np.int64).view(np.uint64))
-    share = np.where((there[:, None] & (came[place] > 0)) if len(keys) else False, np.maximum(columns(seen, "{}") - discount, 0) / (np.maximum(came[place], 1) if len(keys) else 1), 0)
-    pair_keys = _pair(seen["before"].to_numpy(np.int64).view(np.uint64), seen["word"].to_numpy(np.int64).view(np.uint64))
-    by_pair = np.argsort(pair_keys)
-    model = ToxicityModel(keys, follows, backoff, pair_keys[by_pair], share[by_pair], unknown, np.zeros(3))
-
-    shown = spark.sparkContext.broadcast(model)
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches, "text"):
-            x = text_features(batch.column("text"), shown.value)
-            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "strongest": x[:, 1], "whole": x[:, 2]})
+    pairs = written(spark, pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "word_pairs")
+    totals = pairs.agg(*(F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in CLASSES for n in (1, 2)), *(F.count_if(F.col(c) > 0).alias(f"{c}_pairs") for c in CLASSES), F.count("*").alias("pairs")).first()
+    n_pairs = [float(max(totals[f"{c}_pairs"], 1)) for c in CLASSES]
+    discount = [min(max(totals[f"{c}1"] / max(totals[f"{c}1"] + 2 * totals[f"{c}2"], 1), 0.1), 0.95) for c in CLASSES]
+
+    after = pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.count_if(F.col(c) > 0).alias(f"{c}_after") for c in CLASSES), F.count("*").alias("after"))
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(c).alias(f"{c}_from") for c in CLASSES), *(F.count_if(F.col(c) > 0).alias(f"{c}_to") for c in CLASSES))
+    words = written(spark, after.join(followed, "word", "left").na.fill(0), "words")
+    n_own = words.agg(*(F.count_if(F.col(f"{c}_after") > 0) for c in CLASSES)).first()
+    left = [d * max(own, 1) / n for d, own, n in zip(discount, n_own, n_pairs)]  # what the discounts leave to the shared counts
+    n_shared = float(max(totals["pairs"], 1))
+
+    met = F.col("toxic") + F.col("ordinary")
+    every = pairs.select(met.alias("met")).unionByName(words.select(met.alias("met")))
+    n_known = every.count()
+    rarer = -1 if n_known <= COMMON_ROWS else every.agg(F.percentile_approx("met", 1 - COMMON_ROWS / n_known)).first()[0]
+    common = (met > rarer).alias("common")
+    of_word, of_pair = [], []
+    for c, d, rest, n in zip(CLASSES, discount, left, n_pairs):
+        of_word.append((F.greatest(F.col(f"{c}_after") - d, F.lit(0.0)) / n + rest * (F.col("after") - 0.5) / n_shared).alias(c))
+        of_pair.append(F.greatest(F.col(c) - d, F.lit(0.0)).alias(c))
+    of_word += [F.when(F.col(f"{c}_from") > 0, d * F.col(f"{c}_to") / F.col(f"{c}_from")).otherwise(1.0).alias(f"{c}_backoff") for c, d in zip(CLASSES, discount)]
+    of_word += [F.col(f"{c}_from").cast("double").alias(f"{c}_from") for c in CLASSES]
+    known = words.select(F.lit(0).cast("long").alias("before"), "word", *of_word, common)
+    known = known.unionByName(pairs.where("before != 0").select("before", "word", *of_pair, *(F.lit(0.0).alias(v) for v in VALUES[2:]), common))
+    known = known.select("before", "word", *(F.col(v).cast("float").alias(v) for v in VALUES), "common")
+    unknown = np.array([sum(left) / 2 * 0.5 / n_shared] * 2 + [1, 1, 0, 0])
+    rare = known.where("not common").drop("common")
+    model = ToxicityModel(_counts(known.where("common").drop("common").toArrow()), rare, _bits(rare), unknown, np.zeros(3))
 
     sample = labelled.where(apart).select("text", F.col("label").cast("int").alias("label"), F.xxhash64("doc_id", F.lit(1)).alias("order"))
-    sample = sample.select("text", "label").where(F.col("order") < _share_below(sample, CALIBRATION_ROWS)).mapInArrow(features, "label int, strongest double, whole double").toPandas()
+    sample = sample.where(F.col("order") < _share_below(sample, CALIBRATION_ROWS)).select("text", "label")
+    sample = _with_features(sample, model, "text", "features").select("label", F.col("features")[0].alias("strongest"), F.col("features")[1].alias("whole")).toPandas()
     x = np.column_stack([np.ones(len(sample)), sample.strongest, sample.whole])
-    model.weights = fit_logistic(x, sample.label.to_numpy(float))
+    model.weights = fit_logistic(x.astype(float), sample.label.to_numpy(float))
     return model
 
 
@@ -176,18 +249,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarra
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) to ``docs``. Texts without words, and nulls, get what a text without evidence has."""
-    shown = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        out = []
-        for batch in groups(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]), "text"):
-            out.append(1 / (1 + np.exp(-(text_features(batch.column(0), shown.value) @ shown.value.weights).clip(-30, 30))))
-        return pd.Series(np.concatenate(out) if out else [], dtype=float)
-
-    return docs.withColumn("toxicity", score(F.col(text).cast("string")))
+    constant, strongest, whole = map(float, model.weights)
+    found = _with_features(docs, model, text, "toxicity")
+    return found.withColumn("toxicity", 1 / (1 + F.exp(-(constant + strongest * F.col("toxicity")[0] + whole * F.col("toxicity")[1]))))
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
