@@ -21,10 +21,11 @@ def _in_small_batches(spark: SparkSession) -> None:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it); give one to those that lack it."""
+    """Drop documents without text or without a letter in it; give a language to those that lack one, if any could be learned."""
     _in_small_batches(spark)
-    found = language.identify_language(docs, language.fit_profiles(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, language.fit_profiles(docs))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

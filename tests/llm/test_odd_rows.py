@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quill.llm import decontaminate, language, mixing, near_duplicates, quality, secret_scan, toxicity
 
 SCHEMA = (
@@ -28,6 +29,13 @@ def ids(found):
 ALL = [1, 1, 2, 3, 4, 5, 7, None, None]
 
 
+def test_documents_without_any_known_language_are_kept(odd, spark):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "")
+    assert ids(kept) == [1, 1, 2, 5, 7, None] and kept.where("lang is not null").count() == 0
+    assert ids(corpus_pipeline.identify_languages(spark, odd, "")) == [1, 1, 2, 5, 7, None]
+
+
 def test_mixing_keeps_each_row_once(odd):
     mixed = mixing.mix_sources(odd)
     assert ids(mixed) == ALL and mixed.columns == [*odd.columns, "mix_slot", "mix_place"]
