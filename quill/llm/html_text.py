@@ -26,11 +26,11 @@ UNREAD = "script style noscript template title svg math iframe object canvas sel
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that hold other blocks, so that what they say of themselves holds for these.
 CONTAINER = frozenset("article aside blockquote details dialog div dl fieldset figure footer form header main menu nav ol section table td ul".split())
-ASIDE = frozenset("aside dialog footer form menu nav".split())
-#: Words in a class, id or role that tell of something beside the article.
-_BESIDE = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"sidebar|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|comments?|disqus|replies|share|sharing|social|related|recommended|widget|toolbar|pagination|search|complementary|contentinfo)(?![a-z])", re.I)
+ASIDE = frozenset("aside dialog footer menu nav".split())
+#: Whole names in a class, id or role of texts by or for others, which are as dense as an article's.
+_OTHER = re.compile(r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|comments?|disqus|replies|related|recommended)", re.I)
+#: Whole names of parts that mostly hold no text, but may be wrapped around the article.
+_NAMED_SO = re.compile(r"(?:popup|modal|overlay|signup|login|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|share|sharing|social|widget|toolbar|pagination|search|complementary|contentinfo)", re.I)
 _TOKEN = re.compile(
     r"<!--(?:.*?--!?>|.*)|<(?P<unread>" + UNREAD.replace(" ", "|") + r")\b(?:.*?</(?P=unread)\s*>|.*)"
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^>]*(?:>|$))|<[!?/][^>]*(?:>|$)""", re.I | re.S)
@@ -40,7 +40,7 @@ _LONG, _DENSE, _LINKED = 70, 0.12, 0.5
 
 @dataclass
 class Block:
-    """Text of one block, the share of it in links, and where it stands: article, beside or page."""
+    """Text of one block, the share of it in links, and where it stands: article, page, named (in a form, or by a name), other or beside."""
 
     text: str
     linked: float
@@ -82,22 +82,24 @@ def blocks(page: str) -> list[Block]:
                     del open_[at_ - 1 :]
             else:
                 place = open_[-1][1] if open_ else "page"
-                named = " ".join(_NAMED.findall(m["rest"]))
-                if place == "beside" or name in ASIDE or name == "header" and place != "article":
-                    place = "beside"
-                elif name in ("article", "main"):
+                names = [n for value in _NAMED.findall(m["rest"]) for n in value.strip("\"'").split()]
+                if name in ("article", "main"):
                     place = "article"
-                elif _BESIDE.search(named):
+                elif place == "beside" or name in ASIDE or name == "header" and place != "article":
                     place = "beside"
+                elif place == "other" or any(map(_OTHER.fullmatch, names)):
+                    place = "other"
+                elif name == "form" or any(map(_NAMED_SO.fullmatch, names)):
+                    place = "named"
                 open_.append((name, place))
     text.append(page[at:])
     end()
     return out
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
+def _decide(block: Block) -> bool | None:
     """First pass: True is main text, False is not, None is undecided."""
-    if block.place == "beside" or has_article and block.place == "page" or block.linked > _LINKED and len(block.text) > 1:
+    if block.place == "beside" or block.linked > _LINKED and len(block.text) > 1:
         return False
     words = block.text.lower().split()
     dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
@@ -107,19 +109,23 @@ def _decide(block: Block, has_article: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """Main text of a page, blocks joined by an empty line; empty if the page is null or has none.
 
-    On a page with an article (or main) element the text comes from there. An
-    undecided block between neighbours as near as each other goes with the
-    next one; if nothing of its part of the page is decided, it is main text.
+    An undecided block between neighbours as near as each other goes with the
+    next one. If nothing of its part of the page is decided, it is main text in
+    an article (or main) element, or anywhere but in named parts on a page without one.
+    Comments, notices and the like count only on a page that has no other main text.
     """
     found = blocks(page or "")
     has_article = any(b.place == "article" for b in found)
-    first = [_decide(b, has_article) for b in found]
+    first = [_decide(b) for b in found]
+    if any(b.place != "other" and yes or b.place == "article" and yes is None for b, yes in zip(found, first)):
+        first = [yes if b.place != "other" else False for b, yes in zip(found, first)]
+    alone = {"article": True, "page": not has_article}
     near: list[tuple[float, bool]] = []
     for order in (range(len(found) - 1, -1, -1), range(len(found))):
-        distance, label, place, side = float("inf"), True, None, {}
+        distance, label, place, side = float("inf"), False, None, {}
         for i in order:
             if found[i].place != place:
-                distance, label, place = float("inf"), True, found[i].place
+                distance, label, place = float("inf"), alone.get(found[i].place, False), found[i].place
             distance, label = (0, first[i]) if first[i] is not None else (distance + 1, label)
             side[i] = (distance, label)
         near.append(side)

@@ -19,6 +19,19 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert main_text(page) == "\n\n".join(["A & B", long, "Short. one", long])
 
 
+LONG = "This is the text of the article and it is long enough to be decided by the rules on its own."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar"><p>{LONG}</div>', f'<div class="no-sidebar"><div><p>{LONG}</div></div>',
+    f'<div class="widget"><p>{LONG}</div>', f'<div id="search"><article><p>{LONG}</article></div>', f"<div class=comments><main><p>{LONG}</main></div>",
+    f"<form action=x><nav>Menu</nav><div><p>{LONG}</div></form>", f"<article><a href=x>Another article</a></article><div><p>{LONG}</div>",
+    f"<div class=comments><p>{LONG}</div>",
+])
+def test_an_article_is_found_wherever_it_stands(page):
+    assert main_text(page) == LONG
+
+
 @pytest.mark.parametrize("page", [None, "", "<p>", "<!-- open", "<script>x", "<nav>menu", "<" * 50_000, '<a href="' * 5_000])
 def test_pages_without_text(page):
     assert isinstance(main_text(page), str)
