@@ -1,8 +1,8 @@
 """Find secrets in texts: fixed patterns, and a small character network for the rest.
 
 The patterns find assignments to secret-like names, access keys and hexadecimal
-digests. The network reads every other long token with letters and digits,
-together with the text around it. It is trained on findings labelled by the
+digests. The network reads every token that is no plain word, those of the
+patterns too, together with the text around it. It is trained on findings labelled by the
 patterns or by people, and its threshold is the highest one that still finds a
 given share of the known secrets it was not trained on.
 """
@@ -21,7 +21,9 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_TOKEN = re.compile(r"""[^\s"'`<>()\[\]{},;]{5,}[^\s"'`<>()\[\]{},;.:]""")
+#: Letters from which even a token written like a word is read.
+LONG_WORD = 16
 BEFORE, INSIDE, AFTER = 24, 48, 8
 FILTERS, REACH = 24, 5
 #: Findings learned from, at most.
@@ -64,8 +66,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Long tokens that have letters and digits."""
-    return [m.span() for m in _TOKEN.finditer(text) if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])]
+    """Tokens of six characters or more, but for words: letters in the usual case, fewer than ``LONG_WORD`` or not all ASCII."""
+    usual = lambda t: t.isalpha() and t[1:] in (t[1:].lower(), t[1:].upper()) and (len(t) < LONG_WORD or not t.isascii())
+    return [m.span() for m in _TOKEN.finditer(text) if not usual(m[0])]
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -73,6 +76,12 @@ def window(text: str, start: int, end: int) -> str:
     return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0") + text[end : end + AFTER].ljust(AFTER, "\0")
 
 
+def windows(text: str, start: int, end: int) -> list[str]:
+    """Windows that together cover a whole token, each half over the one before."""
+    starts = [*range(start, max(end - INSIDE, start), INSIDE // 2), max(end - INSIDE, start)]
+    return [window(text, a, min(a + INSIDE, end)) for a in starts]
+
+
 def _codes(windows: list[str]) -> np.ndarray:
     """Characters as numbers; those of the token apart from those around it."""
     codes = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(windows), -1).astype(np.int64).clip(0, 127)
@@ -84,7 +93,7 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98,
     """A network for labelled windows (1 is a secret); None without 20 of either label.
 
     A quarter of the findings is kept apart: on it the outputs are calibrated, and
-    the threshold is the highest (but at least one half) that finds ``recall`` of its secrets.
+    the threshold is the highest that finds ``recall`` of its secrets.
     """
     if min(labels.sum(), len(labels) - labels.sum()) < 20:
         return None
@@ -111,7 +120,7 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98,
     scales = np.geomspace(0.1, 4, 30)
     net.scale = float(min(scales, key=lambda s: np.logaddexp(0, np.where(labels[apart] == 1, -1, 1) * s * raw).mean()))
     secrets = np.sort(net.probability(codes[apart])[labels[apart] == 1])
-    net.threshold = float(max(0.5, secrets[int((1 - recall) * len(secrets))])) if len(secrets) else 0.5
+    net.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 0.5
     return net
 
 
@@ -125,9 +134,8 @@ def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
             rows = []
             for value in batch["text"].dropna():
                 known = pattern_spans(value)
-                rows += [(window(value, start, end), 1) for _, end, _, start in known]
-                others = [m.span() for m in re.finditer(r"(?<!\S)\S{14,}", value)]
-                rows += [(window(value, a, b), 0) for a, b in others if not any(a < end and start < b for start, end, _, _ in known)]
+                rows += [(w, 1) for _, end, _, start in known for w in windows(value, start, end)]
+                rows += [(w, 0) for a, b in candidates(value) for w in windows(value, a, b) if not any(a < end and start < b for start, end, _, _ in known)]
             # Other tokens are many: one in 20 is kept, by its own hash.
             yield pd.DataFrame([r for r in rows if r[1] or sum(map(ord, r[0])) % 20 == 0], columns=["window", "label"])
 
@@ -143,13 +151,16 @@ def fit_secret_network(findings: DataFrame, rows: int = TRAINING_ROWS, recall: f
 
 
 def find_secrets(text: str | None, network: SecretNetwork | None) -> list[tuple[int, int, str, int]]:
-    """All spans of a text, by start and then kind. Those of the network overlap no other."""
+    """All spans of a text, by start and then kind. Those of the network can overlap others, but begin after the names in front of secrets."""
     text = text or ""
     known = pattern_spans(text)
     if network is not None:
-        left = [(a, b) for a, b in candidates(text) if not any(a < end and start < b for start, end, _, _ in known)]
-        found = network.probability(_codes([window(text, a, b) for a, b in left])) >= network.threshold if left else []
-        known += [(a, b, "model", a) for (a, b), yes in zip(left, found) if yes]
+        tokens = [(next((v for _, _, _, v in known if a <= v < b), a), b) for a, b in candidates(text)]
+        parts = [windows(text, a, b) for a, b in tokens]
+        if parts:
+            scores = network.probability(_codes([w for own in parts for w in own]))
+            best = np.maximum.reduceat(scores, np.cumsum([0, *map(len, parts[:-1])]))
+            known += [(a, b, "model", a) for (a, b), score in zip(tokens, best) if score >= network.threshold]
     return sorted(known, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
