@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quill.llm import chat, decontaminate, exact_search, html_text, language, mixing, near_duplicates, quality, secret_scan, toxicity
+from quill.llm import chat, decontaminate, exact_search, html_text, language, mixing, near_duplicates, quality, secret_scan, toxicity, whitening
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,14 @@ def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector: ``(query_id, rank, vec_id, score)``."""
     return exact_search.nearest_by_product(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector on the eight main components, scaled to unit variance: ``(vec_id, component, n, deviation, whitened, explained, identity_error)``."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model).where("whitened is not null").select("vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())) if model else F.array().cast("array<double>")
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
