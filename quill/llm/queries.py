@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quill.llm import chat, decontaminate, exact_search, html_text, language, mixing, near_duplicates, quality, secret_scan, toxicity, whitening
+from quill.llm import chat, decontaminate, exact_search, html_text, language, mixing, near_duplicates, quality, repeated_passages, secret_scan, toxicity, whitening
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,10 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document without passages of 35 words that recur anywhere: ``(doc_id, n_words, n_removed, kept_sha256)``."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.remove_repeated_passages(docs)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

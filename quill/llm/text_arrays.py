@@ -22,7 +22,9 @@ WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 32
-_SALT = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+#: Values of bytes in hashes: each its own, or A-Z as a-z.
+EXACT_SALT = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_SALT = EXACT_SALT[_LOWER]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -65,9 +67,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and ends; none reaches over the end of a text."""
-    inside = WORD_BYTE[data]
+    inside = word_byte[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -77,14 +79,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, salt: np.ndarray = _SALT) -> np.ndarray:
     """Hash of each span of bytes, in order and apart from each other."""
     out = np.empty(len(begins), np.uint64)
     done = 0
     while done < len(begins):
         start = begins[done]
         stop = max(done + 1, int(np.searchsorted(ends, start + PIECE, "right")))
-        out[done:stop] = _piece(data[start : ends[stop - 1]], begins[done:stop] - start, ends[done:stop] - start)
+        out[done:stop] = _piece(data[start : ends[stop - 1]], begins[done:stop] - start, ends[done:stop] - start, salt)
         done = stop
     return mix(out)
 
@@ -106,12 +108,12 @@ def piece_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return mix(hashes + (inside > 0).astype(np.uint64)), np.searchsorted(cuts, offsets)
 
 
-def _piece(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _piece(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, salt: np.ndarray) -> np.ndarray:
     if len(data) > PIECE:  # one very long word
-        parts = [_piece(data[i : i + PIECE], np.array([0]), np.array([len(data[i : i + PIECE])]))[0] for i in range(0, len(data), PIECE)]
+        parts = [_piece(data[i : i + PIECE], np.array([0]), np.array([len(data[i : i + PIECE])]), salt)[0] for i in range(0, len(data), PIECE)]
         return np.array([sum(int(p) * pow(PRIME, i, 1 << 64) for i, p in enumerate(parts)) % (1 << 64)], np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_SALT[data] * _POWER[: len(data)], out=sums[1:])
+    np.cumsum(salt[data] * _POWER[: len(data)], out=sums[1:])
     return (sums[ends] - sums[begins]) * _INVERSE[begins]
 
 
