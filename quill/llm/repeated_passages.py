@@ -22,12 +22,14 @@ from quill.llm.text_arrays import EXACT_SALT, PRIME, groups, hash_spans, mix, te
 
 WINDOW, PHRASE = 35, 8
 #: Phrases and windows of an automaton's shard, and words that one task streams past it, about.
-SHARD_PHRASES, SHARD_WINDOWS, PART_WORDS = 100_000, 2_000_000, 4_000_000
+SHARD_PHRASES, SHARD_WINDOWS, PART_WORDS = 50_000, 2_000_000, 1_000_000
 #: Longer runs of matching text are handed on in pieces.
 PIECE_WORDS = 1 << 16
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
-CODES = [f"c{i}" for i in range(PHRASE // 2)]
+#: An automaton reads each word as three letters of an alphabet of 32, as it looks through a state's next letters one by one.
+LETTERS = 3
+CODES = [f"c{i}" for i in range(PHRASE * LETTERS // 8)]
 
 
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -76,8 +78,8 @@ class _Windows:
 
 
 def _codes(words: np.ndarray) -> np.ndarray:
-    """Words as letters of the automata."""
-    return (words >> np.uint64(32)).astype(np.uint32)
+    """Words as rows of letters: 15 bits of their hashes."""
+    return (words[..., None] >> np.array([49, 54, 59], np.uint64) & np.uint64(31)).astype(np.uint8) + np.uint8(65)
 
 
 def _recurring_phrases(texts: DataFrame, window: int) -> DataFrame:
@@ -87,7 +89,7 @@ def _recurring_phrases(texts: DataFrame, window: int) -> DataFrame:
         for batch in groups(batches, "text"):
             found = _Windows(batch.column("text"), window)
             keys, first, n = np.unique(found.phrases[found.chosen], return_index=True, return_counts=True)
-            codes = _codes(found.words)[found.chosen[first][:, None] + np.arange(PHRASE)].view(np.int64)
+            codes = _codes(found.words[found.chosen[first][:, None] + np.arange(PHRASE)]).reshape(-1, PHRASE * LETTERS).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, codes.T.copy()), pa.array(n)], ["phrase", *CODES, "n"])
 
     found = texts.mapInArrow(phrases, f"phrase long, {', '.join(f'{c} long' for c in CODES)}, n long")
@@ -135,12 +137,12 @@ def _segments(texts: DataFrame, phrases: DataFrame, shards: int, window: int) ->
 
 
 def _pack(table: pa.Table) -> pa.Table:
-    """One row with a shard's phrases, their codes, and its windows, sorted."""
-    phrases, first = np.unique(table["phrase"].to_numpy(), return_index=True)
+    """One row with the codes of a shard's phrases, and its windows, sorted."""
+    first = np.unique(table["phrase"].to_numpy(), return_index=True)[1]
     codes = np.stack([table[c].to_numpy()[first] for c in CODES], axis=1)
     windows = np.sort(_window_key(table["phrase"].to_numpy().view(np.uint64), table["window"].to_numpy().view(np.uint64)))
-    blobs = [pa.array([x.tobytes()], pa.binary()) for x in (phrases, codes, windows)]
-    return pa.table([table["shard"][:1], table["slice"][:1], *blobs], ["shard", "slice", "phrases", "codes", "windows"])
+    blobs = [pa.array([x.tobytes()], pa.binary()) for x in (codes, windows)]
+    return pa.table([table["shard"][:1], table["slice"][:1], *blobs], ["shard", "slice", "codes", "windows"])
 
 
 def _window_key(phrase: np.ndarray, window: np.ndarray) -> np.ndarray:
@@ -154,22 +156,23 @@ def _locate(window: int):
         out = {name: [] for name in ("k0", "k1", "start", "stop")}
         if known.num_rows and segments.num_rows:
             known = known.to_pylist()[0]
-            phrases, confirmed = np.frombuffer(known["phrases"], np.uint64), np.frombuffer(known["windows"], np.uint64)
-            automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-            for i, codes in enumerate(np.frombuffer(known["codes"], np.uint32).reshape(-1, PHRASE)):
-                automaton.add_word(tuple(codes.tolist()), i)
+            confirmed, codes = np.frombuffer(known["windows"], np.uint64), known["codes"].decode()
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            for i in range(0, len(codes), PHRASE * LETTERS):
+                automaton.add_word(codes[i : i + PHRASE * LETTERS])
             automaton.make_automaton()
             for batch in groups(iter(segments.to_batches()), "words", 8 << 20):
                 parts = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-                hits = [(at + end, i) for at, p in zip(offsets.tolist(), parts) for end, i in automaton.iter(tuple(_codes(p).tolist()))]
-                if not hits:
+                ends = [at + end // LETTERS for at, p in zip(offsets.tolist(), parts) for end, _ in automaton.iter(_codes(p).tobytes().decode()) if end % LETTERS == LETTERS - 1]
+                if not ends:
                     continue
-                ends, which = np.array(hits, np.int64).T
-                hashes, owner = _run_hashes(np.concatenate(parts), window), np.searchsorted(offsets, ends, "right") - 1
+                ends, words = np.array(ends), np.concatenate(parts)
+                hashes, owner = _run_hashes(words, window), np.searchsorted(offsets, ends, "right") - 1
+                phrases = _run_hashes(words, PHRASE)[ends - PHRASE + 1]  # different phrases can have equal letters
                 starts = ends[:, None] - np.arange(PHRASE - 1, window)
                 inside = (starts >= offsets[owner][:, None]) & (starts + window <= offsets[owner + 1][:, None])
-                keys = _window_key(phrases[which][:, None], hashes[np.where(inside, starts, 0)])
+                keys = _window_key(phrases[:, None], hashes[np.where(inside, starts, 0)])
                 place = np.minimum(np.searchsorted(confirmed, keys), len(confirmed) - 1)
                 starts = np.unique(starts[inside & (confirmed[place] == keys)])
                 owner = np.searchsorted(offsets, starts, "right") - 1
@@ -209,9 +212,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     sizes = windows.groupBy(shard).agg(F.ceil(F.count("*") / SHARD_WINDOWS).alias("slices"), F.ceil(F.sum("n") / PART_WORDS).alias("parts"))
     sizes = small_side(written(spark, sizes, "shards"))
     known = windows.join(phrases, "phrase").withColumn("shard", shard).join(sizes, "shard").withColumn("slice", F.pmod("window", F.col("slices")))
-    packed = known.select("shard", "slice", "phrase", "window", *CODES).groupBy("shard", "slice").applyInArrow(_pack, "shard long, slice long, phrases binary, codes binary, windows binary")
+    packed = known.select("shard", "slice", "phrase", "window", *CODES).groupBy("shard", "slice").applyInArrow(_pack, "shard long, slice long, codes binary, windows binary")
     packed = written(spark, packed, "automata").join(sizes, "shard").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    packed = packed.select("shard", "slice", "part", "phrases", "codes", "windows")
+    packed = packed.select("shard", "slice", "part", "codes", "windows")
 
     found = _segments(texts, phrases, shards, window).join(sizes, "shard").withColumn("part", F.pmod(F.col("spread") + F.shiftright("k0", 8), F.col("parts")))
     found = found.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "part", "k0", "k1", "start", "words")

@@ -39,6 +39,12 @@ def test_repeated_passages_against_counting_all_windows(table, prose, monkeypatc
     assert [found[i] for i in range(len(texts))] == plain_removal(texts, window)
 
 
+def test_phrases_of_one_repeated_word_stay_apart(table):
+    texts = [" ".join([f"w{i}"] * 36) for i in range(700)]  # their letters in the automata are often equal
+    found = rp.remove_repeated_passages(table([(t,) for t in texts], "text string")).agg({"n_removed": "min"}).first()
+    assert found[0] == 36
+
+
 def test_no_texts(table):
     assert rp.remove_repeated_passages(table([], "doc_id long, text string")).collect() == []
     assert [tuple(r) for r in rp.remove_repeated_passages(table([(None, None)], "doc_id long, text string")).collect()] == [(None, None, "", 0, 0)]
