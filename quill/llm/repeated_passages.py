@@ -22,7 +22,7 @@ from quill.llm.text_arrays import EXACT_SALT, PRIME, groups, hash_spans, mix, te
 
 WINDOW, PHRASE = 35, 8
 #: Phrases and windows of an automaton's shard, and words that one task streams past it, about.
-SHARD_PHRASES, SHARD_WINDOWS, PART_WORDS = 50_000, 2_000_000, 1_000_000
+SHARD_PHRASES, SHARD_WINDOWS, PART_WORDS = 50_000, 2_000_000, 400_000
 #: Longer runs of matching text are handed on in pieces.
 PIECE_WORDS = 1 << 16
 NOT_SPACE = np.ones(256, bool)
