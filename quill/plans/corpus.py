@@ -45,6 +45,11 @@ def searched_index(spark: SparkSession, base_dir: str, index_dir: str | None) ->
     return load_index(spark, index_dir) if index_dir else standard_index(spark, base_dir)
 
 
+def compact_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact postings ``(path, doc, line_no, pos, term)`` of the corpus."""
+    return TX.tokenize_compact(corpus(spark, base_dir))
+
+
 def compact_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact index ``(term, doc, hits)`` of the corpus."""
     return I.build_index_compact(corpus(spark, base_dir))

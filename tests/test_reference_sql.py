@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import assert_same, duckdb_rows, spark_rows
+from quill.plans import answers as A
 from quill.plans import corpus as C
 from quill.plans import records as RP
 from quill.plans.reference_sql import available, reference_sql
@@ -31,6 +32,13 @@ def test_record_query_matches_sql(spark, data_dir, name, scale):
     assert_same(actual, expected)
 
 
+@pytest.mark.parametrize("name", [n for n in available() if getattr(getattr(A, n, None), "__module__", "") == A.__name__])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_answer_query_matches_sql(spark, data_dir, name, scale):
+    base = f"{data_dir}/{scale}"
+    assert_same(spark_rows(getattr(A, name)(spark, base)), duckdb_rows(base, reference_sql(name)))
+
+
 DEFAULT_MATCH = "regexp_full_match(term, 'that') OR regexp_full_match(term, 'wi[a-z]*')"
 
 
