@@ -2,7 +2,9 @@
 
 One bigram model is counted on toxic, one on ordinary documents. Both back off
 to how many different words a word follows, first in their own class and then in
-both together, so expressions that are rare in one class are judged alike. Words are
+both together, so expressions that are rare in one class are judged alike. The
+discount of a pair depends on how often both classes have it: rare ones pass their
+whole count to those shared counts. Words are
 cut into pieces, which compounds and inflected forms share. A passage's score is the difference of its log-likelihoods per word; a document's
 probability follows from its strongest passage and from all of its words.
 """
@@ -17,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quill.llm.storage import small_side, written
-from quill.llm.text_arrays import PRIME, groups, mix, piece_hashes, sums_by_text, text_bytes
+from quill.llm.text_arrays import groups, piece_hashes, sums_by_text, text_bytes
 
 #: Bytes of a piece. What is called a word below is one piece.
-PIECE_BYTES = 5
+PIECE_BYTES = 4
+#: Pairs up to this count are discounted wholly.
+RARE_PAIR = 4
 #: Words and pairs, the most frequent ones, that are sent to all workers. Texts are joined with the others.
 COMMON_ROWS = 2_000_000
 #: Bits, by hash, that tell workers which words and pairs the table of the others can't have; a power of two.
@@ -55,12 +59,13 @@ class ToxicityModel:
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(PRIME) ^ word)
+    return before << np.uint64(32) ^ word
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of words, the piece before each (0 at the start of a text), and the texts' offsets."""
     words, offsets = piece_hashes(*text_bytes(texts), PIECE_BYTES)
+    words = np.maximum(words >> np.uint64(32), np.uint64(1))  # half a hash is enough for so short pieces, and a pair fits one long
     before = np.concatenate([[np.uint64(0)], words[:-1]]) if len(words) else words
     before[offsets[:-1][np.diff(offsets) > 0]] = 0
     return words, before, offsets
@@ -70,9 +75,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in groups(batches, "text", 4 << 20):
         words, before, offsets = _tokens(batch.column("text"))
         toxic = np.repeat(batch.column("label").to_numpy(zero_copy_only=False) == 1, np.diff(offsets))
-        _, first, at = np.unique(_pair(before, words), return_index=True, return_inverse=True)
-        counts = [np.bincount(at[own], minlength=len(first)).astype(np.int32) for own in (toxic, ~toxic)]
-        yield pa.RecordBatch.from_pydict({"before": before[first].view(np.int64), "word": words[first].view(np.int64), "toxic": counts[0], "ordinary": counts[1]})
+        pairs, at = np.unique(_pair(before, words), return_inverse=True)
+        counts = [np.bincount(at[own], minlength=len(pairs)) for own in (toxic, ~toxic)]
+        yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "toxic": counts[0], "ordinary": counts[1]})
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +148,7 @@ def _with_features(docs: DataFrame, model: ToxicityModel, text: str, name: str)
     """
     spark = docs.sparkSession
     shown = spark.sparkContext.broadcast((model.common, model.unknown))
-    bits = spark.sparkContext.broadcast(model.rare_bits)
+    bits = spark.sparkContext.broadcast(model.rare_bits) if model.rare_bits.any() else None
 
     def not_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shown.value[0]
@@ -163,11 +168,6 @@ def _with_features(docs: DataFrame, model: ToxicityModel, text: str, name: str)
             starts = np.append(np.flatnonzero(new[single]), single.sum()).astype(np.int32)
             yield pa.RecordBatch.from_pydict({"before": before[new].view(np.int64), "word": words[new].view(np.int64), "text_keys": pa.ListArray.from_arrays(starts, own[single])})
 
-    texts = docs.select(F.xxhash64(F.col(text).cast("string")).alias("text_key"), F.col(text).cast("string").alias("text"))
-    wanted = texts.mapInArrow(not_common, "before long, word long, text_keys array<long>")
-    found = wanted.join(model.rare, ["before", "word"]).select(F.explode("text_keys").alias("text_key"), "before", "word", *VALUES).distinct()
-    found = written(spark, found.groupBy("text_key").agg(F.collect_list(F.struct("before", "word", *VALUES)).alias("rare")), "rare_words")
-
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array, rare: pa.Array) -> pa.Array:
         out = [np.zeros((0, 2))]
@@ -177,6 +177,13 @@ def _with_features(docs: DataFrame, model: ToxicityModel, text: str, name: str)
         values = np.concatenate(out)
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 2, dtype=np.int32), values.ravel())
 
+    if bits is None:
+        known = F.lit(None).cast(f"array<struct<before: long, word: long, {', '.join(f'{v}: float' for v in VALUES)}>>")
+        return docs.select(*(docs[c] for c in docs.columns if c != name), features(docs[text].cast("string"), known).alias(name))
+    texts = docs.select(F.xxhash64(F.col(text).cast("string")).alias("text_key"), F.col(text).cast("string").alias("text"))
+    wanted = texts.mapInArrow(not_common, "before long, word long, text_keys array<long>")
+    found = wanted.join(model.rare, ["before", "word"]).select(F.explode("text_keys").alias("text_key"), "before", "word", *VALUES).distinct()
+    found = written(spark, found.groupBy("text_key").agg(F.collect_list(F.struct("before", "word", *VALUES)).alias("rare")), "rare_words")
     joined = docs.join(found, F.xxhash64(docs[text].cast("string")) == found["text_key"], "left")
     return joined.select(*(docs[c] for c in docs.columns if c != name), features(docs[text].cast("string"), found["rare"]).alias(name))
 
@@ -190,20 +197,24 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     spark = labelled.sparkSession
     labelled = labelled.where("label in (0, 1)")
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    pairs = labelled.where(~apart).select("text", "label").mapInArrow(_count, "before long, word long, toxic int, ordinary int")
-    pairs = written(spark, pairs.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "word_pairs")
+    pairs = labelled.where(~apart).select("text", "label").mapInArrow(_count, "pair long, toxic long, ordinary long")
+    pairs = written(spark, pairs.groupBy("pair").agg(*(F.sum(c).alias(c) for c in CLASSES)), "word_pairs")
+    pairs = pairs.select(F.shiftrightunsigned("pair", 32).alias("before"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("word"), *CLASSES)
     totals = pairs.agg(*(F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in CLASSES for n in (1, 2)), *(F.count_if(F.col(c) > 0).alias(f"{c}_pairs") for c in CLASSES), F.count("*").alias("pairs")).first()
     n_pairs = [float(max(totals[f"{c}_pairs"], 1)) for c in CLASSES]
     discount = [min(max(totals[f"{c}1"] / max(totals[f"{c}1"] + 2 * totals[f"{c}2"], 1), 0.1), 0.95) for c in CLASSES]
 
+    rare_pair = F.col("toxic") + F.col("ordinary") <= RARE_PAIR
+    lost = {c: F.when(rare_pair, F.col(c)).otherwise(F.least(F.col(c), F.lit(d))) for c, d in zip(CLASSES, discount)}
     after = pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.count_if(F.col(c) > 0).alias(f"{c}_after") for c in CLASSES), F.count("*").alias("after"))
-    followed = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(c).alias(f"{c}_from") for c in CLASSES), *(F.count_if(F.col(c) > 0).alias(f"{c}_to") for c in CLASSES))
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(c).alias(f"{c}_from") for c in CLASSES), *(F.sum(lost[c]).alias(f"{c}_lost") for c in CLASSES))
     words = written(spark, after.join(followed, "word", "left").na.fill(0), "words")
     n_own = words.agg(*(F.count_if(F.col(f"{c}_after") > 0) for c in CLASSES)).first()
     left = [d * max(own, 1) / n for d, own, n in zip(discount, n_own, n_pairs)]  # what the discounts leave to the shared counts
     n_shared = float(max(totals["pairs"], 1))
 
     met = F.col("toxic") + F.col("ordinary")
+    pairs = pairs.where(~rare_pair & (F.col("before") != 0))
     every = pairs.select(met.alias("met")).unionByName(words.select(met.alias("met")))
     n_known = every.count()
     rarer = -1 if n_known <= COMMON_ROWS else every.agg(F.percentile_approx("met", 1 - COMMON_ROWS / n_known)).first()[0]
@@ -211,11 +222,11 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     of_word, of_pair = [], []
     for c, d, rest, n in zip(CLASSES, discount, left, n_pairs):
         of_word.append((F.greatest(F.col(f"{c}_after") - d, F.lit(0.0)) / n + rest * (F.col("after") - 0.5) / n_shared).alias(c))
-        of_pair.append(F.greatest(F.col(c) - d, F.lit(0.0)).alias(c))
-    of_word += [F.when(F.col(f"{c}_from") > 0, d * F.col(f"{c}_to") / F.col(f"{c}_from")).otherwise(1.0).alias(f"{c}_backoff") for c, d in zip(CLASSES, discount)]
+        of_pair.append((F.col(c) - lost[c]).alias(c))
+    of_word += [F.when(F.col(f"{c}_from") > 0, F.col(f"{c}_lost") / F.col(f"{c}_from")).otherwise(1.0).alias(f"{c}_backoff") for c in CLASSES]
     of_word += [F.col(f"{c}_from").cast("double").alias(f"{c}_from") for c in CLASSES]
     known = words.select(F.lit(0).cast("long").alias("before"), "word", *of_word, common)
-    known = known.unionByName(pairs.where("before != 0").select("before", "word", *of_pair, *(F.lit(0.0).alias(v) for v in VALUES[2:]), common))
+    known = known.unionByName(pairs.select("before", "word", *of_pair, *(F.lit(0.0).alias(v) for v in VALUES[2:]), common))
     known = known.select("before", "word", *(F.col(v).cast("float").alias(v) for v in VALUES), "common")
     unknown = np.array([sum(left) / 2 * 0.5 / n_shared] * 2 + [1, 1, 0, 0])
     rare = known.where("not common").drop("common")
