@@ -9,19 +9,19 @@ Only DataFrame operations run on the data.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quill.llm.storage import small_side, written
 
 WINDOW = 10
-#: Marks capitals beyond A-Z, which stay apart from their small letters; a private character, so part of a word.
-_MARK = "\ue000"
 
 
 def words(text: Column) -> Column:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z as a-z; none for null."""
-    marked = F.regexp_replace(text.cast("string"), r"[\p{javaUpperCase}\p{javaTitleCase}&&[^A-Z]]", "$0" + _MARK)
-    return F.array_remove(F.split(F.coalesce(F.lower(marked), F.lit("")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    small = F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.array_remove(F.split(small, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def bound(value: Column, use) -> Column:

@@ -31,6 +31,8 @@ ASIDE = frozenset("aside dialog footer menu nav".split())
 _OTHER = re.compile(r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|comments?|disqus|replies|related|recommended)", re.I)
 #: Whole names of parts that mostly hold no text, but may be wrapped around the article.
 _NAMED_SO = re.compile(r"(?:popup|modal|overlay|signup|login|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|share|sharing|social|widget|toolbar|pagination|search|complementary|contentinfo)", re.I)
+#: What follows in names such as has-sidebar or page-with-menu tells of the layout, not of what the part holds.
+_LAYOUT = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_].*", re.I)
 _TOKEN = re.compile(
     r"<!--(?:.*?--!?>|.*)|<(?P<unread>" + UNREAD.replace(" ", "|") + r")\b(?:.*?</(?P=unread)\s*>|.*)"
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^>]*(?:>|$))|<[!?/][^>]*(?:>|$)""", re.I | re.S)
@@ -38,6 +40,12 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _LONG, _DENSE, _LINKED = 70, 0.12, 0.5
 
 
+def _called(names: list[str], wanted: re.Pattern, parts: slice = slice(None)) -> bool:
+    """Whether a name, or one of the ``parts`` that it has between hyphens and underscores, is ``wanted``."""
+    names = [_LAYOUT.sub("", n) for n in names]
+    return any(wanted.fullmatch(x) for n in names for x in (n, *re.split("[-_]", n)[parts]))
+
+
 @dataclass
 class Block:
     """Text of one block, the share of it in links, and where it stands: article, page, named (in a form, or by a name), other or beside."""
@@ -83,13 +91,13 @@ def blocks(page: str) -> list[Block]:
             else:
                 place = open_[-1][1] if open_ else "page"
                 names = [n for value in _NAMED.findall(m["rest"]) for n in value.strip("\"'").split()]
-                if name in ("article", "main"):
-                    place = "article"
+                if name in ("article", "main"):  # a teaser or comment can be one, too; its other names are often topics
+                    place = "other" if place in ("beside", "other") or _called(names, _OTHER, slice(1)) else "article"
                 elif place == "beside" or name in ASIDE or name == "header" and place != "article":
                     place = "beside"
-                elif place == "other" or any(map(_OTHER.fullmatch, names)):
+                elif place == "other" or _called(names, _OTHER):
                     place = "other"
-                elif name == "form" or any(map(_NAMED_SO.fullmatch, names)):
+                elif name == "form" or _called(names, _NAMED_SO):
                     place = "named"
                 open_.append((name, place))
     text.append(page[at:])
@@ -112,13 +120,15 @@ def main_text(page: str | None) -> str:
     An undecided block between neighbours as near as each other goes with the
     next one. If nothing of its part of the page is decided, it is main text in
     an article (or main) element, or anywhere but in named parts on a page without one.
-    Comments, notices and the like count only on a page that has no other main text.
+    Forms and parts named like menus or sidebars count only on a page without main text
+    elsewhere; comments, notices and the like only if those have none either.
     """
     found = blocks(page or "")
     has_article = any(b.place == "article" for b in found)
     first = [_decide(b) for b in found]
-    if any(b.place != "other" and yes or b.place == "article" and yes is None for b, yes in zip(found, first)):
-        first = [yes if b.place != "other" else False for b, yes in zip(found, first)]
+    rank = [{"named": 1, "other": 2}.get(b.place, 0) for b in found]
+    best = min((r for b, r, yes in zip(found, rank, first) if yes or b.place == "article" and yes is None), default=2)
+    first = [yes if r <= best else False for r, yes in zip(rank, first)]
     alone = {"article": True, "page": not has_article}
     near: list[tuple[float, bool]] = []
     for order in (range(len(found) - 1, -1, -1), range(len(found))):

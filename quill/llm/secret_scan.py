@@ -9,9 +9,11 @@ given share of the known secrets it was not trained on.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
@@ -66,8 +68,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Tokens of six characters or more, but for words: letters in the usual case, fewer than ``LONG_WORD`` or not all ASCII."""
-    usual = lambda t: t.isalpha() and t[1:] in (t[1:].lower(), t[1:].upper()) and (len(t) < LONG_WORD or not t.isascii())
+    """Tokens of six characters or more, but for numbers, which have no letter, and words: letters in the usual case, fewer than ``LONG_WORD`` or not all ASCII."""
+    usual = lambda t: t.upper() == t.lower() or t.isalpha() and t[1:] in (t[1:].lower(), t[1:].upper()) and (len(t) < LONG_WORD or not t.isascii())
     return [m.span() for m in _TOKEN.finditer(text) if not usual(m[0])]
 
 
@@ -90,16 +92,18 @@ def _codes(windows: list[str]) -> np.ndarray:
 
 
 def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98, epochs: int = 15) -> SecretNetwork | None:
-    """A network for labelled windows (1 is a secret); None without 20 of either label.
+    """A network for labelled windows (1 is a secret); None if one of the labels is missing.
 
-    A quarter of the findings is kept apart: on it the outputs are calibrated, and
-    the threshold is the highest that finds ``recall`` of its secrets.
+    A quarter of the findings of each label is kept apart: on it the outputs are
+    calibrated, and the threshold is the highest that finds ``recall`` of its
+    secrets. With fewer than four of a label, those learned from stand in.
     """
-    if min(labels.sum(), len(labels) - labels.sum()) < 20:
+    if min(labels.sum(), len(labels) - labels.sum()) == 0:
         return None
     random = np.random.default_rng(9)
-    codes, order = _codes(windows), random.permutation(len(labels))
-    apart, own = order[: len(order) // 4], order[len(order) // 4 :]
+    codes, parts = _codes(windows), [random.permutation(np.flatnonzero(labels == x)) for x in (0, 1)]
+    own = np.concatenate([p[len(p) // 4 :] for p in parts])
+    apart = np.concatenate([p[: len(p) // 4] if len(p) >= 4 else p for p in parts])
     net = SecretNetwork(random.normal(0, 0.1, (REACH, 256, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.3, FILTERS), 0.0)
     seen = [np.full(x.shape, 1e-3) for x in (net.filters, net.shift, net.weights)]
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -120,31 +124,44 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98,
     scales = np.geomspace(0.1, 4, 30)
     net.scale = float(min(scales, key=lambda s: np.logaddexp(0, np.where(labels[apart] == 1, -1, 1) * s * raw).mean()))
     secrets = np.sort(net.probability(codes[apart])[labels[apart] == 1])
-    net.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 0.5
+    net.threshold = float(secrets[int((1 - recall) * len(secrets))])
     return net
 
 
-def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(window, label)``: tokens the patterns call secret, hidden name and all, and other tokens and numbers that they don't."""
+def _order(window: str) -> int:
+    """A fixed random number for each window."""
+    return crc32(window.encode("utf-8", "surrogatepass"))
+
+
+def labelled_findings(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
+    """``(window, label)``: tokens the patterns call secret, hidden name and all, and other tokens that they don't.
+
+    Of either label, the ``rows`` first ones in a fixed random order are among them,
+    for all ``docs`` together; most others are left out early.
+    """
 
     def find(batches: Iterator) -> Iterator:
         import pandas as pd
 
+        first: dict[int, set[str]] = {0: set(), 1: set()}
         for batch in batches:
-            rows = []
             for value in batch["text"].dropna():
                 known = pattern_spans(value)
-                rows += [(w, 1) for _, end, _, start in known for w in windows(value, start, end)]
-                rows += [(w, 0) for a, b in candidates(value) for w in windows(value, a, b) if not any(a < end and start < b for start, end, _, _ in known)]
-            # Other tokens are many: one in 20 is kept, by its own hash.
-            yield pd.DataFrame([r for r in rows if r[1] or sum(map(ord, r[0])) % 20 == 0], columns=["window", "label"])
+                first[1].update(w for _, end, _, start in known for w in windows(value, start, end))
+                first[0].update(w for a, b in candidates(value) if not any(a < end and start < b for start, end, _, _ in known) for w in windows(value, a, b))
+                for label, own in first.items():
+                    if len(own) > 4 * rows:
+                        first[label] = set(heapq.nsmallest(rows, own, key=lambda w: (_order(w), w)))
+        for label, own in first.items():
+            own = heapq.nsmallest(rows, own, key=lambda w: (_order(w), w))
+            yield pd.DataFrame({"window": pd.Series(own, dtype=object), "label": label, "order": pd.Series(map(_order, own), dtype="int64")})
 
-    return docs.select(F.col(text).cast("string").alias("text")).mapInPandas(find, "window string, label int")
+    return docs.select(F.col(text).cast("string").alias("text")).mapInPandas(find, "window string, label int, order long")
 
 
 def fit_secret_network(findings: DataFrame, rows: int = TRAINING_ROWS, recall: float = 0.98) -> SecretNetwork | None:
     """Learn from ``findings (window, label)``, from up to half of ``rows`` of each label, always the same ones."""
-    order = F.xxhash64("window")
+    order = F.col("order") if "order" in findings.columns else F.xxhash64("window")
     parts = [findings.where(F.col("label") == x).distinct().orderBy(order, "window").limit(rows // 2) for x in (0, 1)]
     table = parts[0].unionByName(parts[1]).toPandas()
     return train_network(table["window"].tolist(), table["label"].to_numpy(float), recall)

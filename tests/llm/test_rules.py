@@ -32,6 +32,17 @@ def test_an_article_is_found_wherever_it_stands(page):
     assert main_text(page) == LONG
 
 
+@pytest.mark.parametrize("beside", [
+    '<div class="sidebar">{}</div>', "<form action=x><p>{}</p></form>", '<div class="cookie-notice">{}</div>', '<div id="cookie-banner">{}</div>', '<ul class="comment-list"><li>{}</ul>',
+    '<div class="ad-slot">{}</div>', '<div class="site-footer">{}</div>', '<section class="comments"><article class="comment"><p>{}</article></section>', '<article class="comment-body">{}</article>',
+    "<aside><article>{}</article></aside>",
+])
+def test_what_surrounds_an_article_is_left_out(beside):
+    other = beside.format("This is one more of the sentences that are on the page, and it is as long as a text of the article.")
+    assert main_text(f"<article><p>{LONG}</article>{other}") == LONG == main_text(f"{other}<div class=has-comments><article class='post tag-newsletter'><p>{LONG}</article></div>")
+    assert main_text(f"<article><p>{LONG}{other if 'article' not in beside else ''}</article>") == LONG
+
+
 @pytest.mark.parametrize("page", [None, "", "<p>", "<!-- open", "<script>x", "<nav>menu", "<" * 50_000, '<a href="' * 5_000])
 def test_pages_without_text(page):
     assert isinstance(main_text(page), str)
