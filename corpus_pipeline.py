@@ -24,8 +24,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """Drop documents without text or without a letter in it; give a language to those that lack one, if any could be learned."""
     _in_small_batches(spark)
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, language.fit_profiles(docs))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))).select(*docs.columns)
+    own = {c: f"input_{c}" for c in ("lang_pred", "lang_score") if c in docs.columns}  # kept apart from the new ones
+    found = language.identify_language(docs.withColumnsRenamed(own), language.fit_profiles(docs))
+    found = found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED))))
+    return found.drop("lang_pred", "lang_score").withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -64,6 +66,10 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the folder's ``documents``; returns the mixed training documents."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = written(spark, stage(spark, docs, base_dir), name.replace(" ", "-"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for name, stage in STAGES:
+            docs = written(spark, stage(spark, docs, base_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     return docs
