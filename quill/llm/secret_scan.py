@@ -69,7 +69,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Tokens of six characters or more, but for numbers, which have no letter, and words: letters in the usual case, fewer than ``LONG_WORD`` or not all ASCII."""
-    usual = lambda t: t.upper() == t.lower() or t.isalpha() and t[1:] in (t[1:].lower(), t[1:].upper()) and (len(t) < LONG_WORD or not t.isascii())
+    usual = lambda t: t[1:] in (t[1:].lower(), t[1:].upper()) and (len(t) < LONG_WORD or not t.isascii()) if t.isalpha() else t.upper() == t.lower()
     return [m.span() for m in _TOKEN.finditer(text) if not usual(m[0])]
 
 
@@ -128,33 +128,38 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98,
     return net
 
 
-def _order(window: str) -> int:
-    """A fixed random number for each window."""
-    return crc32(window.encode("utf-8", "surrogatepass"))
-
-
 def labelled_findings(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
-    """``(window, label)``: tokens the patterns call secret, hidden name and all, and other tokens that they don't.
+    """``(window, label, order)``: tokens the patterns call secret, hidden name and all, and other tokens that they don't.
 
-    Of either label, the ``rows`` first ones in a fixed random order are among them,
-    for all ``docs`` together; most others are left out early.
+    ``order`` is random, but always the same for a token after the same characters.
+    Of either label, the first ``rows`` of all ``docs`` in this order are there;
+    most others are left out before their windows are made.
     """
 
     def find(batches: Iterator) -> Iterator:
         import pandas as pd
 
-        first: dict[int, set[str]] = {0: set(), 1: set()}
+        first: dict[int, dict[str, int]] = {0: {}, 1: {}}
+        last = {0: 1 << 32, 1: 1 << 32}
+
+        def add(value: str, start: int, end: int, label: int) -> None:
+            order, own = crc32(value[max(0, start - 8) : end].encode("utf-8", "surrogatepass")), first[label]
+            if order <= last[label]:
+                own.update((w, order) for w in windows(value, start, end))
+                if len(own) > 2 * rows:
+                    first[label] = dict(heapq.nsmallest(rows, own.items(), key=lambda x: (x[1], x[0])))
+                    last[label] = max(first[label].values())
+
         for batch in batches:
             for value in batch["text"].dropna():
                 known = pattern_spans(value)
-                first[1].update(w for _, end, _, start in known for w in windows(value, start, end))
-                first[0].update(w for a, b in candidates(value) if not any(a < end and start < b for start, end, _, _ in known) for w in windows(value, a, b))
-                for label, own in first.items():
-                    if len(own) > 4 * rows:
-                        first[label] = set(heapq.nsmallest(rows, own, key=lambda w: (_order(w), w)))
+                for _, end, _, start in known:
+                    add(value, start, end, 1)
+                for a, b in candidates(value):
+                    if not any(a < end and start < b for start, end, _, _ in known):
+                        add(value, a, b, 0)
         for label, own in first.items():
-            own = heapq.nsmallest(rows, own, key=lambda w: (_order(w), w))
-            yield pd.DataFrame({"window": pd.Series(own, dtype=object), "label": label, "order": pd.Series(map(_order, own), dtype="int64")})
+            yield pd.DataFrame({"window": pd.Series(list(own), dtype=object), "label": label, "order": pd.Series(list(own.values()), dtype="int64")})
 
     return docs.select(F.col(text).cast("string").alias("text")).mapInPandas(find, "window string, label int, order long")
 
