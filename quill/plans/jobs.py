@@ -23,6 +23,7 @@ from quill.plans import corpus as C
 from quill.plans import records as RP
 from quill.session import new_run_dir
 from quill.sources.index_text import (
+    checked_tuple_term,
     tab_line_term,
     tab_lines,
     tuple_line_term,
@@ -98,7 +99,7 @@ def search_word_tuple_job(spark: SparkSession, base_dir: str, word: str = "that"
     """Write the tuple-export lines of one word, unchanged; every line's shape is checked."""
     out = _out(spark, out_dir, "search-word-tuple")
     lines = read_table(spark, base_dir, "index_tuple_lines")
-    lines.where(tuple_line_term(F.col("line")) == F.lit(word)).select("line").write.text(f"{out}/result")
+    lines.where(checked_tuple_term(F.col("line")) == F.lit(word)).select("line").write.text(f"{out}/result")
     return spark.read.text(f"{out}/result").select(F.col("value").alias("line"))
 
 

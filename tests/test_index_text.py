@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quill.operators import index as I
 from quill.operators import text as TX
 from quill.plans import records as RP
 from quill.sources.index_text import (
+    checked_tuple_term,
     parse_tab_lines,
     parse_tuple_lines,
     tab_lines,
@@ -90,3 +92,13 @@ def test_write_word_hits(spark, corpus, scratch_dir):
     hits = search_word(I.build_index(TX.standard_postings(corpus)), "alpha")
     write_word_hits(hits, f"{scratch_dir}/w", "tuple")
     assert [r.value for r in spark.read.text(f"{scratch_dir}/w").collect()] == ["(alpha,x.txt:1#1;1#3;2#2;)"]
+
+
+# Deliberately malformed postings, made up for the test; the line's brackets and comma are right.
+@pytest.mark.parametrize("bad", ["(other,)", "(other,doc)", "(other,doc:1#2)", "(other,doc:1#2; x)"])
+def test_a_lookup_fails_on_malformed_postings_of_other_terms(spark, bad):
+    terms = lambda *lines: [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(checked_tuple_term(F.col("line"))).collect()]
+    good = "(that,a.txt:1#2;3#4; b.txt:1#1;)"
+    assert terms(good) == ["that"]
+    with pytest.raises(PySparkException):
+        terms(good, bad)
