@@ -17,7 +17,7 @@ from quill.operators import index as I
 from quill.operators import ranking as R
 from quill.operators import requests as RQ
 from quill.operators import search as S
-from quill.operators.incremental import apply_changes, current_index, initialize
+from quill.operators.incremental import apply_changes, current_index, initialize, last_batch
 from quill.operators.text import split_lines
 from quill.plans import corpus as C
 from quill.plans import records as RP
@@ -31,7 +31,7 @@ from quill.sources.index_text import (
     unwritable_docs,
     write_lines,
 )
-from quill.sources.store import BucketedStore, load_index, save_index
+from quill.sources.store import load_index, save_index
 from quill.sources.tables import read_table
 
 MODES = ("OR", "AND")
@@ -177,18 +177,18 @@ def positivity_rank_tuple_job(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def refresh_index_from_events(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 64
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, parts: int = 64
 ) -> DataFrame:
     """Bring a stored standard index up to date with the change feed.
 
-    The store is created from the delivered files (commit 0) unless it exists;
-    the whole feed is then applied as one commit that rewrites only the buckets
-    of touched documents. Returns the current stored index.
+    The index is made from the delivered files unless it exists; the whole feed is
+    then applied as one batch, which writes rows of touched documents only.
+    Returns the current stored index.
     """
-    store = BucketedStore(spark, _out(spark, out_dir, "refresh-index"), buckets)
-    initialize(store, read_table(spark, base_dir, "text_files"))
-    apply_changes(store, max(store.last_commit(), 0) + 1, read_table(spark, base_dir, "file_events"))
-    return current_index(store)
+    root = _out(spark, out_dir, "refresh-index")
+    initialize(spark, root, read_table(spark, base_dir, "text_files"), parts=parts)
+    apply_changes(spark, root, last_batch(spark, root) + 1, read_table(spark, base_dir, "file_events"), parts=parts)
+    return current_index(spark, root)
 
 
 def serve_search_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,26 +1,19 @@
-"""Stored indexes: a one-shot Parquet index, and a bucketed store with atomic commits.
+"""Stored tables: an index kept for later queries, and tables made once and read from then on.
 
 ``save_index``/``load_index`` keep an index built once for any number of later
 queries: rows are range-partitioned and sorted by ``(term, doc)``, so Parquet
 min/max statistics let a term lookup skip almost every row group.
-
-``BucketedStore`` keeps several related tables (for example a corpus and its
-index) split into hash buckets of a key column. A commit rewrites only the
-buckets it touches, writing new files beside the old ones, and becomes visible
-in one step when its small commit record is renamed into place; readers always
-see the latest complete commit of every bucket, so the store stays readable
-while a commit is being written and a failed commit leaves no trace. Rewriting
-a commit number that never completed is safe, so replays are idempotent.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+
+# What Spark says of a folder that is missing, or in which no file is complete yet.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def save_index(index: DataFrame, path: str, overwrite: bool = False) -> None:
@@ -36,166 +29,24 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-class _Files:
-    """Minimal file operations through the cluster's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self._conf)
-
-    def exists(self, path: str) -> bool:
-        p, fs = self._path(path)
-        return fs.exists(p)
-
-    def list_names(self, path: str) -> list[str]:
-        p, fs = self._path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def read_text(self, path: str) -> str:
-        p, fs = self._path(path)
-        stream = fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def publish_text(self, path: str, text: str) -> None:
-        """Write ``text`` to a temporary file, then rename it to ``path``."""
-        p, fs = self._path(path)
-        tmp, _ = self._path(path + ".tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not publish {path}")
-
-
-class BucketedStore:
-    """Tables split into hash buckets, replaced bucket by bucket in numbered commits."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._files = _Files(spark)
-
-    def bucket_expr(self, key: str):
-        """Bucket of each row, from a hash of its ``key`` column."""
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> list[dict]:
-        """Completed commit records, oldest first."""
-        names = [n for n in self._files.list_names(self._commit_dir()) if n.endswith(".json")]
-        records = [json.loads(self._files.read_text(f"{self._commit_dir()}/{n}")) for n in names]
-        return sorted(records, key=lambda r: r["commit"])
-
-    def last_commit(self) -> int:
-        """Number of the latest completed commit, or -1."""
-        done = self.commits()
-        return done[-1]["commit"] if done else -1
-
-    def is_committed(self, commit: int) -> bool:
-        return self._files.exists(f"{self._commit_dir()}/{commit:012d}.json")
-
-    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows of ``table`` (optionally of some buckets only), with ``bucket``."""
-        return self._read(table, self.commits(), buckets)
-
-    def _read(self, table: str, commits: list[dict], buckets: list[int] | None = None) -> DataFrame:
-        latest: dict[int, list[int]] = {}
-        schema = None
-        replaced = {c for record in commits for c in record.get("replaces", {}).get(table, [])}
-        for record in commits:
-            info = record["tables"].get(table)
-            if info is None or record["commit"] in replaced:
-                continue
-            schema = StructType.fromJson(json.loads(info["schema"]))
-            for b in info["buckets"]:
-                if info.get("append"):
-                    latest.setdefault(b, [])
-                    latest[b].append(record["commit"])
-                else:
-                    latest[b] = [record["commit"]]
-        if schema is None:
-            raise FileNotFoundError(f"no committed table {table!r} under {self.root}")
-        if buckets is not None:
-            wanted = set(buckets)
-            latest = {b: cs for b, cs in latest.items() if b in wanted}
-        full = StructType(list(schema.fields)).add("commit", IntegerType()).add("bucket", IntegerType())
-        if not latest:
-            return self.spark.createDataFrame([], full).drop("commit")
-        commits = sorted({c for cs in latest.values() for c in cs})
-        data = (
-            self.spark.read.schema(full)
-            .option("basePath", f"{self.root}/{table}")
-            .parquet(*[f"{self.root}/{table}/commit={c}" for c in commits])
-        )
-        # One row per bucket (per bucket and commit for appended tables): store
-        # metadata whose size is set by the bucket count, not by the data, so it
-        # is safe to broadcast.
-        chosen = self.spark.createDataFrame(
-            [(c, b) for b, cs in latest.items() for c in cs], "commit int, bucket int"
-        )
-        return data.join(F.broadcast(chosen), ["commit", "bucket"], "left_semi").drop("commit")
-
-    def commit(
-        self,
-        commit: int,
-        tables: dict[str, tuple[DataFrame, list[int]]],
-        append: tuple[str, ...] = (),
-        replaces: dict[str, list[int]] | None = None,
-    ) -> bool:
-        """Write new rows for some buckets of some tables, then publish them at once.
-
-        ``tables`` maps a table name to ``(rows, buckets)``: ``rows`` carries a
-        ``bucket`` column and holds the complete new content of ``buckets`` (for
-        tables named in ``append``, rows added to them instead). ``replaces``
-        names, by table, the commits whose rows the new ones stand for. Returns
-        False (and writes nothing) when ``commit`` is already published.
-        """
-        if self.is_committed(commit):
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table with at least one complete file is at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
             return False
-        record = {"commit": commit, "tables": {}, "replaces": replaces or {}}
-        for name, (rows, buckets) in tables.items():
-            data = rows.drop("bucket")
-            rows.select(*data.columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{self.root}/{name}/commit={commit}"
-            )
-            record["tables"][name] = {
-                "schema": data.schema.json(),
-                "buckets": sorted(set(buckets)),
-                "append": name in append,
-            }
-        self._files.publish_text(f"{self._commit_dir()}/{commit:012d}.json", json.dumps(record))
-        return True
+        raise
+    return True
 
-    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the parts of an appended table by ``merge`` of their rows; return how many commits that were.
 
-        Compactions have negative numbers, apart from those of the batches, and
-        name the commits they replace. Commits that come meanwhile stay valid.
-        """
-        commits = self.commits()
-        gone = {c for record in commits for c in record.get("replaces", {}).get(table, [])}
-        parts = [r["commit"] for r in commits if table in r["tables"] and r["commit"] not in gone]
-        if len(parts) > 1:
-            number = min(0, commits[0]["commit"]) - 1
-            self.commit(number, {table: (merge(self._read(table, commits)), list(range(self.buckets)))}, append=(table,), replaces={table: parts})
-        return len(parts) if len(parts) > 1 else 0
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made on the first call and read back on later ones.
+
+    A second small table is written when the first is whole, so a stop in between
+    leaves nothing that a later call would take for the complete table.
+    """
+    if not is_written(spark, f"{path}/complete"):
+        make().write.mode("overwrite").parquet(f"{path}/rows")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
+    return spark.read.parquet(f"{path}/rows")

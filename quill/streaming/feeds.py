@@ -1,14 +1,15 @@
 """Keeping the stored index and ranking current while change streams arrive.
 
-File events stream into :mod:`quill.operators.incremental`: each micro-batch
-becomes one commit of the bucketed store, numbered by the batch id, so a
-replayed batch finds its commit published and does nothing; the merge is
-latest-wins, so batch boundaries and arrival order do not change the result.
+File events stream into :mod:`quill.operators.incremental`: each micro-batch is
+one batch there, under the same number, so a replayed batch adds nothing; the
+latest version of a file wins, so batch boundaries and arrival order do not
+change the result.
 
 Line records of large files stream into the compact index: streaming
 deduplication keeps the ``(path, line_offset)`` pairs already seen in the
-query's state, and each micro-batch appends its partial index rows as one
-commit; readers merge the appended parts per ``(term, doc)``.
+query's state, and each micro-batch writes its partial index rows to a folder
+named after it, replacing it if the batch is replayed; readers merge the parts
+per ``(term, doc)``.
 """
 
 from __future__ import annotations
@@ -22,37 +23,30 @@ from quill.operators.incremental import apply_changes, current_index, current_sc
 from quill.operators.index import build_index_compact
 from quill.plans.corpus import lexicon
 from quill.session import new_run_dir
-from quill.sources.store import BucketedStore
 from quill.sources.tables import read_table
-from quill.streaming.sources import consume, run_until_caught_up, table_stream
-
-PARTS = "postings"
+from quill.streaming.sources import run_until_caught_up, table_stream
 
 
 def start_file_event_updates(
-    events: DataFrame, store: BucketedStore, out: str, checkpoint: str, lexicon_df: DataFrame | None = None,
-    available_now: bool = True,
+    events: DataFrame, root: str, out: str, checkpoint: str, lexicon_df: DataFrame | None = None,
+    available_now: bool = True, parts: int = 64,
 ):
-    """Start a query applying streamed file events to a store (initialized beforehand)."""
+    """Start a query applying streamed file events to the tables under ``root`` (initialized beforehand)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         CH.quarantine_events(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        apply_changes(store, batch_id + 1, batch, lexicon_df)
+        apply_changes(batch.sparkSession, root, batch_id + 1, batch, lexicon_df, parts)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_compact_record_updates(records: DataFrame, store: BucketedStore, checkpoint: str, available_now: bool = True):
-    """Start a query appending the compact index rows of newly seen line records."""
+def start_compact_record_updates(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start a query adding the compact index rows of newly seen line records to the parts under ``root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id + 1):
-            consume(batch)
-            return
         rows = build_index_compact(batch.select("path", base_name(F.col("path")).alias("doc"), "line"))
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int"))
-        store.commit(batch_id + 1, {PARTS: (rows, list(range(store.buckets)))}, append=(PARTS,))
+        rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     writer = (
         records.dropDuplicates(["path", "line_offset"])
@@ -66,49 +60,46 @@ def _merge_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("term", "doc").agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
 
 
-def compact_index_of_parts(store: BucketedStore) -> DataFrame:
-    """The compact index: appended parts merged per ``(term, doc)``."""
-    return _merge_parts(store.read(PARTS))
+def compact_index_of_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The compact index: the parts under ``root`` merged per ``(term, doc)``."""
+    return _merge_parts(spark.read.parquet(root))
 
 
-def compact_parts(store: BucketedStore) -> int:
-    """Merge all appended parts into one part per bucket; return how many commits it replaces.
+def merge_parts(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the same index to ``new_root`` in two parts, so that later reads touch fewer files.
 
-    Readers keep seeing the same index; later reads touch one part per bucket
-    instead of one per micro-batch. It may run at any time between or during
-    micro-batches: parts that arrive meanwhile stay beside the merged one.
+    Run it while the stream is stopped, then go on with ``new_root`` and the same
+    checkpoint. The last batch stays apart, since a restart may replay it.
     """
-    return store.compact(PARTS, lambda rows: _merge_parts(rows).withColumn(
-        "bucket", F.pmod(F.xxhash64("term", "doc"), F.lit(store.buckets)).cast("int")))
+    parts = spark.read.parquet(root)
+    last = parts.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    _merge_parts(parts.where(F.col("batch") < last)).write.parquet(f"{new_root}/batch={last - 1}")
+    parts.where(F.col("batch") == last).drop("batch").write.parquet(f"{new_root}/batch={last}")
 
 
-def stream_index_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+def stream_index_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, parts: int = 64) -> DataFrame:
     """Keep the standard index current from the change feed as a stream; return the final index."""
     out = out_dir or new_run_dir(spark, "index-file-events")
-    store = BucketedStore(spark, f"{out}/store", buckets)
-    initialize(store, read_table(spark, base_dir, "text_files"))
-    query = start_file_event_updates(table_stream(spark, base_dir, "file_events"), store, out, f"{out}/_checkpoint")
-    run_until_caught_up(query)
-    return current_index(store)
+    root = f"{out}/store"
+    initialize(spark, root, read_table(spark, base_dir, "text_files"), parts=parts)
+    events = table_stream(spark, base_dir, "file_events")
+    run_until_caught_up(start_file_event_updates(events, root, out, f"{out}/_checkpoint", parts=parts))
+    return current_index(spark, root)
 
 
-def stream_rank_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+def stream_rank_file_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, parts: int = 64) -> DataFrame:
     """Keep the lexicon ranking current from the change feed as a stream; return the final scores."""
     out = out_dir or new_run_dir(spark, "rank-file-events")
-    store = BucketedStore(spark, f"{out}/store", buckets)
-    lex = lexicon(spark, base_dir)
-    initialize(store, read_table(spark, base_dir, "text_files"), lex)
-    query = start_file_event_updates(
-        table_stream(spark, base_dir, "file_events"), store, out, f"{out}/_checkpoint", lexicon_df=lex
-    )
-    run_until_caught_up(query)
-    return current_scores(store)
+    root, words = f"{out}/store", lexicon(spark, base_dir)
+    initialize(spark, root, read_table(spark, base_dir, "text_files"), words, parts)
+    events = table_stream(spark, base_dir, "file_events")
+    run_until_caught_up(start_file_event_updates(events, root, out, f"{out}/_checkpoint", words, parts=parts))
+    return current_scores(spark, root)
 
 
-def stream_compact_index_records(spark: SparkSession, base_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def stream_compact_index_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the compact index of the line records as they stream in; return the final index."""
     out = out_dir or new_run_dir(spark, "compact-records")
-    store = BucketedStore(spark, f"{out}/store", buckets)
-    query = start_compact_record_updates(table_stream(spark, base_dir, "text_lines"), store, f"{out}/_checkpoint")
-    run_until_caught_up(query)
-    return compact_index_of_parts(store)
+    records = table_stream(spark, base_dir, "text_lines")
+    run_until_caught_up(start_compact_record_updates(records, f"{out}/parts", f"{out}/_checkpoint"))
+    return compact_index_of_parts(spark, f"{out}/parts")

@@ -1,50 +1,50 @@
-"""Bucketed store: commits publish atomically, replays are no-ops, readers see whole commits."""
+"""Stored tables: half-written ones don't count, batches can be replayed, untouched documents keep their rows."""
 
-from pyspark.sql import functions as F
-
-from quill.operators import incremental as INC
 from quill.operators import changes as CH
+from quill.operators import incremental as INC
 from quill.operators.index import build_index
 from quill.operators.text import standard_postings
-from quill.sources.store import BucketedStore
+from quill.sources.store import written_once
 from quill.sources.tables import read_table
 
 
-def test_commit_replace_and_replay(spark, scratch_dir):
-    store = BucketedStore(spark, f"{scratch_dir}/s", buckets=4)
-    rows = spark.createDataFrame([(k, v) for k, v in [("a", 1), ("b", 2), ("c", 3), ("d", 4)]], "doc string, v int")
-    rows = rows.withColumn("bucket", store.bucket_expr("doc"))
-    assert store.commit(0, {"t": (rows, [0, 1, 2, 3])})
-    assert not store.commit(0, {"t": (rows, [0, 1, 2, 3])})
-    b = rows.where("doc = 'a'").first().bucket
-    # Rewrite a's bucket without a: other rows of the bucket must be carried.
-    new = store.read("t", [b]).where("doc != 'a'")
-    assert store.commit(1, {"t": (new, [b])})
-    assert sorted(r.doc for r in store.read("t").collect()) == ["b", "c", "d"]
+def index_rows(index):
+    return sorted((r.term, r.doc, [tuple(h) for h in r.hits]) for r in index.collect())
 
 
-def test_unpublished_commit_is_invisible(spark, scratch_dir):
-    store = BucketedStore(spark, f"{scratch_dir}/s", buckets=2)
-    rows = spark.createDataFrame([("a", 1)], "doc string, v int").withColumn("bucket", store.bucket_expr("doc"))
-    store.commit(0, {"t": (rows, [0, 1])})
-    # Data written for commit 1 without its commit record (a crash mid-commit).
-    rows.withColumn("v", F.lit(99)).write.partitionBy("bucket").parquet(f"{scratch_dir}/s/t/commit=1")
-    assert [r.v for r in store.read("t").collect()] == [1]
+def test_a_table_is_made_once_and_only_counts_when_whole(spark, scratch_dir):
+    spark.range(5).write.parquet(f"{scratch_dir}/t/rows")  # as left by a stop before the end
+    assert written_once(spark, f"{scratch_dir}/t", lambda: spark.range(3)).count() == 3
+    assert written_once(spark, f"{scratch_dir}/t", lambda: spark.range(9)).count() == 3
 
 
 def test_incremental_refresh_equals_rebuild(spark, sf001, scratch_dir):
-    files = read_table(spark, sf001, "text_files")
-    events = read_table(spark, sf001, "file_events")
-    store = BucketedStore(spark, f"{scratch_dir}/s", buckets=8)
-    INC.initialize(store, files)
-    before = {(r.term, r.doc): r.hits for r in INC.current_index(store).collect()}
-    # Apply the feed as two arbitrary batches: batch split and order must not matter.
+    files, events = read_table(spark, sf001, "text_files"), read_table(spark, sf001, "file_events")
+    root = f"{scratch_dir}/s"
+    assert INC.initialize(spark, root, files, parts=8) and not INC.initialize(spark, root, files, parts=8)
+    before = index_rows(INC.current_index(spark, root))
+    # The feed as two arbitrary batches: how it is split and in which order must not matter.
     first, second = events.randomSplit([0.5, 0.5], seed=3)
-    INC.apply_changes(store, 1, second)
-    INC.apply_changes(store, 2, first)
-    got = sorted((r.term, r.doc, [tuple(h) for h in r.hits]) for r in INC.current_index(store).collect())
-    rebuilt = build_index(standard_postings(CH.apply_events(files, events)))
-    assert got == sorted((r.term, r.doc, [tuple(h) for h in r.hits]) for r in rebuilt.collect())
+    assert INC.apply_changes(spark, root, 1, second, parts=8)
+    assert not INC.apply_changes(spark, root, 1, second, parts=8)
+    # A batch that stopped before its end isn't seen, and is written anew.
+    half = index_rows(INC.current_index(spark, root))
+    spark.createDataFrame(before[:50], INC.current_index(spark, root).schema).write.parquet(f"{root}/index/batch=2")
+    assert index_rows(INC.current_index(spark, root)) == half
+    assert INC.apply_changes(spark, root, 2, first, parts=8)
+    after = index_rows(INC.current_index(spark, root))
+    assert after == index_rows(build_index(standard_postings(CH.apply_events(files, events))))
     touched = {r.doc for r in CH.touched_docs(events).collect()}
-    after = {(r.term, r.doc): r.hits for r in INC.current_index(store).collect()}
-    assert {k: v for k, v in before.items() if k[1] not in touched} == {k: v for k, v in after.items() if k[1] not in touched}
+    kept = [row for row in before if row[1] not in touched]
+    assert kept and kept == [row for row in after if row[1] not in touched]
+    written = spark.read.parquet(f"{root}/index").where("batch > 0").select("doc").distinct().collect()
+    assert {r.doc for r in written} <= touched
+
+
+def test_no_files_and_no_valid_events(spark, sf0001, scratch_dir):
+    files, events = read_table(spark, sf0001, "text_files"), read_table(spark, sf0001, "file_events")
+    INC.initialize(spark, f"{scratch_dir}/s", files.limit(0))
+    INC.apply_changes(spark, f"{scratch_dir}/s", 1, events.where("event_type = 'renamed'"))
+    assert INC.current_index(spark, f"{scratch_dir}/s").count() == 0 == INC.last_batch(spark, f"{scratch_dir}/s")
+    INC.apply_changes(spark, f"{scratch_dir}/s", 1, events)
+    assert INC.current_corpus(spark, f"{scratch_dir}/s").count() == CH.apply_events(files.limit(0), events).count() > 0
