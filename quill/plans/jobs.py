@@ -21,6 +21,7 @@ from quill.operators.incremental import apply_changes, current_index, initialize
 from quill.operators.text import split_lines
 from quill.plans import corpus as C
 from quill.plans import records as RP
+from quill.plans.service import merged_corpus
 from quill.session import new_run_dir
 from quill.sources.index_text import (
     checked_tuple_term,
@@ -31,6 +32,7 @@ from quill.sources.index_text import (
     unwritable_docs,
     write_lines,
 )
+from quill.sources.lexicon import lexicon_weights
 from quill.sources.store import load_index, save_index
 from quill.sources.tables import read_table
 
@@ -140,13 +142,25 @@ def search_phrase_job(
     paired with every line text of their ``(doc, line_no)``. Writes ``hits/`` and
     ``result/`` (Parquet) and ``result_text/`` (one formatted line per row).
     """
+    pieces = _checked_pieces(spark, mode, query)
+    index = C.searched_index(spark, base_dir, index_dir)
+    return _write_line_hits(spark, index, C.corpus(spark, base_dir), mode, pieces, _out(spark, out_dir, "search-phrase"))
+
+
+def _checked_pieces(spark: SparkSession, mode: str, query: str) -> list[str]:
+    """Pieces of a query; raises ValueError for an unknown mode or invalid patterns."""
     if mode not in MODES:
         raise ValueError(f"mode must be 'AND' or 'OR', not {mode!r}")
     pieces = split_query(query)
     require_valid(spark, pieces)
-    out = _out(spark, out_dir, "search-phrase")
-    corpus = C.corpus(spark, base_dir)
-    phrase_hits(C.searched_index(spark, base_dir, index_dir), mode, pieces).write.parquet(f"{out}/hits")
+    return pieces
+
+
+def _write_line_hits(
+    spark: SparkSession, index: DataFrame, corpus: DataFrame, mode: str, pieces: list[str], out: str
+) -> DataFrame:
+    """Write the hits of a search, then each with the text that its line has in ``corpus``."""
+    phrase_hits(index, mode, pieces).write.parquet(f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     hit_docs = corpus.join(hits.select("doc").distinct(), "doc", "left_semi")
     result = S.attach_line_text(hits, split_lines(hit_docs))
@@ -156,6 +170,26 @@ def search_phrase_job(
     return stored
 
 
+def search_stored_index_job(
+    spark: SparkSession,
+    base_dir: str,
+    mode: str = "OR",
+    query: str = C.DEFAULT_QUERY,
+    out_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Search an index stored earlier and show each hit with the text its line has today.
+
+    The index is the one at ``index_dir``, which is not built again, or without one
+    that of the files as delivered. Texts come from these files with the change
+    feed applied: a line may have other words by now, and hits on lines that no
+    longer exist are left out. Writes what :func:`search_phrase_job` writes.
+    """
+    pieces = _checked_pieces(spark, mode, query)
+    index = C.searched_index(spark, base_dir, index_dir)
+    return _write_line_hits(spark, index, merged_corpus(spark, base_dir), mode, pieces, _out(spark, out_dir, "search-stored"))
+
+
 def _write_ranking(spark: SparkSession, scores: DataFrame, out: str) -> DataFrame:
     scores.write.parquet(f"{out}/scores")
     stored = spark.read.parquet(f"{out}/scores")
@@ -176,6 +210,35 @@ def positivity_rank_tuple_job(spark: SparkSession, base_dir: str, out_dir: str |
     return _write_ranking(spark, RP.positivity_rank_tuple_index(spark, base_dir), _out(spark, out_dir, "positivity-rank-tuple"))
 
 
+def rank_topic_positivity(
+    spark: SparkSession,
+    base_dir: str,
+    mode: str = "OR",
+    query: str = C.DEFAULT_QUERY,
+    out_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Rank documents by the lexicon words on the lines that a search finds: ``(doc, lines, score)``.
+
+    ``lines`` counts a document's found lines. The index at ``index_dir`` serves both
+    the search and the scores; without one, that of the corpus is stored first.
+    Writes ``scores/`` and, in rank order, ``ranking/``.
+    """
+    pieces = _checked_pieces(spark, mode, query)
+    out = _out(spark, out_dir, "rank-topic")
+    if index_dir is None:
+        index_dir = f"{out}/index"
+        save_index(C.standard_index(spark, base_dir), index_dir)
+    index = load_index(spark, index_dir)
+    lines = (S.search_any if mode == "OR" else S.search_all_grouped)(index, pieces).select("doc", "line_no")
+    words = I.explode_postings(index).join(lexicon_weights(C.lexicon(spark, base_dir)), "term")
+    line_scores = words.groupBy("doc", "line_no").agg(F.sum("weight").alias("score"))
+    scores = lines.join(line_scores, ["doc", "line_no"], "left").groupBy("doc").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("score"), F.lit(0)).cast("long").alias("score")
+    )
+    return _write_ranking(spark, scores, out)
+
+
 def refresh_index_from_events(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, parts: int = 64
 ) -> DataFrame:

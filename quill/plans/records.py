@@ -66,6 +66,16 @@ def search_phrase_records(
     return hits.join(lines, ["path", "line_no"]).select("path", "line_offset", "line_no", "positions", "line_text")
 
 
+def search_word_records(spark: SparkSession, base_dir: str, word: str = "that") -> DataFrame:
+    """Every occurrence of one word in the large files: ``(path, line_offset, line_no, pos)``.
+
+    The word is compared exactly. ``line_offset`` is where its line starts in the
+    file, so a reader can jump there.
+    """
+    hits = I.record_postings(records(spark, base_dir)).where(F.col("term") == F.lit(word))
+    return hits.select("path", "line_offset", "line_no", "pos")
+
+
 def positivity_rank_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon scores of the large files, on the compact rules."""
     freqs = R.postings_frequencies(TX.tokenize_compact(records(spark, base_dir)))
