@@ -1,7 +1,7 @@
-"""Searches that read each line once: exact phrases, and words combined by AND, OR, NOT and brackets.
+"""Searches of lines: exact phrases, words combined by AND, OR, NOT and brackets, and words in any form.
 
-Both are filters on the tokens of a line. They need no index and no shuffle, and
-they see words that the index leaves out.
+The first two are filters on the tokens of a line: they read each line once and need
+no index and no shuffle. Exact phrases see words, too, that the index leaves out.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quill.functions.stemming import stem, stems
 from quill.functions.text import standard_terms, standard_tokens
 
 
@@ -20,6 +21,11 @@ def query_tokens(spark: SparkSession, query: str) -> list[str]:
     return spark.range(1).select(standard_tokens(F.lower(F.lit(query)))).first()[0]
 
 
+def query_terms(spark: SparkSession, query: str) -> list[str]:
+    """Those tokens of a lower-cased query that count as index terms."""
+    return spark.range(1).select(standard_terms(F.lower(F.lit(query)))).first()[0]
+
+
 def search_exact_phrase(lines: DataFrame, words: list[str]) -> DataFrame:
     """``(path, doc, line_no, pos, line_text)`` for each place where ``words`` stand next to each other in this order.
 
@@ -87,3 +93,21 @@ def search_boolean(lines: DataFrame, query: str) -> DataFrame:
     """The rows of ``lines (…, line_text)`` whose index terms satisfy a boolean query; lines without terms take part."""
     condition = boolean_predicate(query, F.col("terms"))
     return lines.withColumn("terms", standard_terms(F.col("line_text"))).where(condition).drop("terms")
+
+
+def search_stemmed(lines: DataFrame, words: list[str]) -> DataFrame:
+    """``(path, doc, line_no, terms, line_text)`` for each line that holds a form of every word.
+
+    A form is an index term with the same stem; ``terms`` lists those on the line. Only
+    distinct terms are stemmed, and of these only the ones that start like a wanted
+    stem, as stemming keeps first letters. No words are found nowhere.
+    """
+    wanted = sorted({stem(w) for w in words})
+    starts = F.substring("term", 1, 1).isin(sorted({w[:1] for w in wanted}))
+    keys = ["path", "doc", "line_no", "line_text"]
+    on_line = lines.select(*keys, F.explode(F.array_distinct(standard_terms(F.col("line_text")))).alias("term")).where(starts)
+    forms = on_line.select("term").distinct().withColumn("stem", stems("term")).where(F.col("stem").isin(wanted))
+    found = on_line.join(forms, "term").groupBy(*keys).agg(
+        F.array_sort(F.collect_list("term")).alias("terms"), F.count_distinct("stem").alias("n")
+    )
+    return found.where(F.col("n") == len(wanted)).select("path", "doc", "line_no", "terms", "line_text")
