@@ -154,6 +154,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most_c
     cells = 1 << min(max(2 * rows.count(), 1 << 12).bit_length(), most_cells.bit_length() - 1)
     once = _occurs_once(rows, "k0", cells)
     rows = rows.withColumns({"single": once("k0"), "tail": (F.col("depth") > 1) & once("p0")})
+    # What follows a beginning that occurs once does so, too, even where the sketch can't prove it.
+    so_far = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("tail", F.bool_or("tail").over(so_far))
     rows = rows.unionByName(roots.withColumns({"single": F.lit(False), "tail": F.lit(False)}))
     shared = written(spark, rows.where("not tail").drop("tail"), "shared_prefixes")
 

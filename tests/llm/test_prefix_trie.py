@@ -51,6 +51,14 @@ def test_trie_against_plain_loops(table, most_cells):
     assert len(found) == len(plain_trie(rows, ids))
 
 
+@pytest.mark.parametrize("most_cells", [64, 256])
+def test_turns_after_a_beginning_that_occurs_once(table, most_cells):
+    """Made-up chats so long that the sketch proves some of their beginnings to occur once, but not all that follow."""
+    rows = [(c, t, "user", f"{c % 20 if t < 2 else c} {t}") for c in range(30) for t in range(8)]
+    found = prefix_trie(table([(*r, "old") for r in rows], SCHEMA), most_cells=most_cells).collect()
+    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in found} == plain_trie(rows, [])
+
+
 def test_no_conversations(table):
     assert prefix_trie(table([], SCHEMA)).collect() == []
     only = prefix_trie(table([], SCHEMA), table([(7,)], "conv_id int")).collect()
