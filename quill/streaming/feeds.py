@@ -24,7 +24,7 @@ from quill.operators.index import build_index_compact
 from quill.plans.corpus import lexicon
 from quill.session import new_run_dir
 from quill.sources.tables import read_table
-from quill.streaming.sources import run_until_caught_up, table_stream
+from quill.streaming.sources import backlog_stream, run_until_caught_up, table_stream
 
 
 def start_file_event_updates(
@@ -100,6 +100,6 @@ def stream_rank_file_events(spark: SparkSession, base_dir: str, out_dir: str | N
 def stream_compact_index_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the compact index of the line records as they stream in; return the final index."""
     out = out_dir or new_run_dir(spark, "compact-records")
-    records = table_stream(spark, base_dir, "text_lines")
+    records = backlog_stream(spark, base_dir, "text_lines")
     run_until_caught_up(start_compact_record_updates(records, f"{out}/parts", f"{out}/_checkpoint"))
     return compact_index_of_parts(spark, f"{out}/parts")
