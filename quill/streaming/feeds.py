@@ -82,7 +82,7 @@ def stream_index_file_events(spark: SparkSession, base_dir: str, out_dir: str |
     out = out_dir or new_run_dir(spark, "index-file-events")
     root = f"{out}/store"
     initialize(spark, root, read_table(spark, base_dir, "text_files"), parts=parts)
-    events = table_stream(spark, base_dir, "file_events")
+    events = backlog_stream(spark, base_dir, "file_events")
     run_until_caught_up(start_file_event_updates(events, root, out, f"{out}/_checkpoint", parts=parts))
     return current_index(spark, root)
 
