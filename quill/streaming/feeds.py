@@ -24,7 +24,7 @@ from quill.operators.index import build_index_compact
 from quill.plans.corpus import lexicon
 from quill.session import new_run_dir
 from quill.sources.tables import read_table
-from quill.streaming.sources import backlog_stream, run_until_caught_up, table_stream
+from quill.streaming.sources import backlog_stream, run_until_caught_up
 
 
 def start_file_event_updates(
@@ -92,7 +92,7 @@ def stream_rank_file_events(spark: SparkSession, base_dir: str, out_dir: str | N
     out = out_dir or new_run_dir(spark, "rank-file-events")
     root, words = f"{out}/store", lexicon(spark, base_dir)
     initialize(spark, root, read_table(spark, base_dir, "text_files"), words, parts)
-    events = table_stream(spark, base_dir, "file_events")
+    events = backlog_stream(spark, base_dir, "file_events")
     run_until_caught_up(start_file_event_updates(events, root, out, f"{out}/_checkpoint", words, parts=parts))
     return current_scores(spark, root)
 
