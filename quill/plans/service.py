@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quill.operators import changes as CH
 from quill.operators import index as I
+from quill.operators import phrase_sizes as PS
 from quill.operators import requests as RQ
 from quill.operators.text import standard_postings
 from quill.plans.corpus import frequencies, postings
@@ -40,8 +41,7 @@ def request_phrase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid phrase search sized: matched terms, lines and result rows."""
     shared_dir(spark)
     phrases = RQ.phrase_requests(checked_requests(spark, base_dir))
-    tables = RQ.LineTables(postings(spark, base_dir).select("term", "doc", "line_no", "pos"))
-    return RQ.phrase_counts(phrases, tables)
+    return PS.phrase_counts(phrases, PS.LineTerms(postings(spark, base_dir)))
 
 
 def top_requested_words(spark: SparkSession, base_dir: str) -> DataFrame:
