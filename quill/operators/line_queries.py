@@ -107,7 +107,8 @@ def search_stemmed(lines: DataFrame, words: list[str]) -> DataFrame:
     keys = ["path", "doc", "line_no", "line_text"]
     on_line = lines.select(*keys, F.explode(F.array_distinct(standard_terms(F.col("line_text")))).alias("term")).where(starts)
     forms = on_line.select("term").distinct().withColumn("stem", stems("term")).where(F.col("stem").isin(wanted))
-    found = on_line.join(forms, "term").groupBy(*keys).agg(
+    # The forms of a query's words are few; sending them to the lines keeps those with a frequent word spread over all tasks.
+    found = on_line.join(F.broadcast(forms), "term").groupBy(*keys).agg(
         F.array_sort(F.collect_list("term")).alias("terms"), F.count_distinct("stem").alias("n")
     )
     return found.where(F.col("n") == len(wanted)).select("path", "doc", "line_no", "terms", "line_text")
