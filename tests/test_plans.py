@@ -1,11 +1,15 @@
 """Physical plans: filters reach the Parquet scan, small sides broadcast, no Python in tasks."""
 
+import re
+
 import pytest
 
 from quill.operators import search as S
+from quill.plans import answers as A
 from quill.plans import corpus as C
 from quill.plans import records as RP
 from quill.plans import service as SV
+from quill.sources.index_text import tab_lines
 from quill.sources.store import load_index, save_index
 
 
@@ -57,3 +61,17 @@ def test_no_python_in_corpus_plans(spark, sf0001, name):
 def test_no_python_in_other_plans(spark, sf0001, fn):
     p = plan(fn(spark, sf0001))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_lines_with_a_frequent_form_are_not_dealt_by_term(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        assert "SortMergeJoin [term" not in plan(A.search_stemmed(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_compact_index_and_its_text_gather_counts_of_equal_hits(spark, sf0001, stored):
+    for made in (RP.compact_record_index(spark, sf0001), tab_lines(stored)):
+        assert re.search(r"keys=\[term, doc, [^\]]*pos\]", re.sub(r"#\d+", "", plan(made)))
