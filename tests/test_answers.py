@@ -55,6 +55,21 @@ def test_answers_as_of_their_time(spark, seed):
         assert found[number] == (sum(n > 0 for n in lines), sum(lines)), (now, mode, pieces)
 
 
+def test_many_searches_are_counted_without_a_row_per_hit(spark, monkeypatch):
+    """Files and searches made up for the test: a word on every line, asked for beside others, in blocks of few lines."""
+    monkeypatch.setattr(H, "BLOCK_HITS", 20)
+    texts = [(f"a/{i}.txt", f"{i}.txt", f"stone word{i % 20}\n\nstone stone tea\n", DAY(i), DAY(i + 30) if i % 2 else None) for i in range(60)]
+    versions = spark.createDataFrame(texts, "path string, doc string, text string, since timestamp, until timestamp")
+    searches = [("OR", ["stone", f"word{i}"]) for i in range(20)] + [("AND", ["tea", "stone"]), ("AND", ["word1", "word2"]), ("WORD", ["st.*"])]
+    asked = [(100 * i + n, DAY(n), mode, pieces) for i, (mode, pieces) in enumerate(searches) for n in (0, 35, 61)]
+    found = H.answers_as_of(spark.createDataFrame(asked, "request_id long, sent_at timestamp, mode string, pieces array<string>"), versions)
+    assert "line_no" not in found._jdf.queryExecution().toString()
+    files = {n: sum(since <= DAY(n) and (until is None or DAY(n) < until) for *_, since, until in texts) for n in (0, 35, 61)}
+    expected = {100 * i + n: (files[n], 2 * files[n]) for i in range(20) for n in files} | {2000 + n: (files[n], files[n]) for n in files}
+    # At the first time no file has word1 or word2; later no line has both.
+    assert {r.request_id: (r.files, r.lines) for r in found.collect()} == expected | {100 * i + n: (0, 0) for i in (21, 22) for n in files}
+
+
 def plain_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
